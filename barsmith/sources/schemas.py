@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -82,3 +83,45 @@ TABLE_SCHEMAS = {
     "bronze_bars": STORED,
     "watchlist": WATCHLIST,
 }
+
+# Derived daily tables, as published.
+DAILY = StructType(
+    [
+        StructField("symbol", StringType()),
+        StructField("trading_date", DateType()),
+        StructField("pre_market_open", DoubleType()),
+        StructField("regular_close", DoubleType()),
+        StructField("daily_total_volume", LongType()),
+        StructField("daily_raw_vwap", DoubleType()),
+        StructField("rth_high", DoubleType()),
+        StructField("rth_low", DoubleType()),
+    ]
+)
+
+GOLD = StructType(
+    [
+        StructField("symbol", StringType()),
+        StructField("trading_date", DateType()),
+        StructField("pre_market_open", DoubleType()),
+        StructField("prev_regular_close", DoubleType()),
+        StructField("gap_value", DoubleType()),
+        StructField("gap_percentage", DoubleType()),
+        StructField("sma_20_daily", DoubleType()),
+        StructField("is_above_ma_20", IntegerType()),
+        StructField("daily_trend", StringType()),
+        StructField("gap_filled_flag", IntegerType()),
+        StructField("prev_daily_vol_ma_20", DoubleType()),
+        StructField("prev_daily_vwap_20", DoubleType()),
+    ]
+)
+
+SIGNALS = StructType(
+    [
+        StructField("symbol", StringType()),
+        StructField("trading_date", DateType()),
+        StructField("gap_value", DoubleType()),
+        StructField("gap_percentage", DoubleType()),
+        StructField("sma_20_daily", DoubleType()),
+        StructField("signal", StringType()),
+    ]
+)
