@@ -2,14 +2,14 @@
 
 The previous bar is the previous row of the same symbol ordered by time,
 across days and nights. The outcome study compares each significant gap with
-the same symbol's bar a fixed wall-clock interval later, found with an
-equi-join on (symbol, local wall time): a shuffle on a fine-grained key that
-spreads evenly whatever the symbol mix.
+the same symbol's bar a fixed wall-clock interval later, found with a RANGE
+window over local wall time on the symbol partitioning the previous-bar
+window already created, so the lookup needs neither a join nor a shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.numeric import neg_round2, pct, round2, safe_div
@@ -80,18 +80,28 @@ def significant_gaps(view: DataFrame, min_abs_pct: float = 0.5) -> DataFrame:
     return view.filter(F.abs(F.col("gap_pct")) > F.lit(min_abs_pct))
 
 
-def price_at_horizon(gaps: DataFrame, view: DataFrame, horizon_minutes: int = 60) -> DataFrame:
-    """Attach ``later_close``: close of the same symbol's bar ``horizon`` later in wall time.
+def wall_micros(wall: Column) -> Column:
+    """Microseconds of a zone-less wall-clock timestamp since 1970-01-01 00:00 (no zone involved)."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), wall)
 
-    Gaps without such a bar are dropped.
+
+def price_at_horizon(view: DataFrame, horizon_minutes: int = 60) -> DataFrame:
+    """Attach ``later_close``: close of the same symbol's bar exactly ``horizon`` later in wall time.
+
+    A RANGE frame over local wall-clock microseconds finds that bar without a
+    join: the rows are already partitioned by symbol for the previous-bar
+    window, so only a sort on local time is added. ``_has_later`` tells
+    whether such a bar exists (its close may still be NULL). If local time
+    repeats (the autumn clock change), the later instant's close is used.
     """
-    later = view.select(
-        "symbol",
-        F.col("local_time").alias("_at"),
-        F.col("close").alias("later_close"),
+    h = horizon_minutes * 60 * 1_000_000
+    w = Window.partitionBy("symbol").orderBy("_wall").rangeBetween(h, h)
+    return (
+        view.withColumn("_wall", wall_micros(F.col("local_time")))
+        .withColumn("later_close", F.max_by("close", "ts").over(w))
+        .withColumn("_has_later", F.count(F.lit(1)).over(w) > 0)
+        .drop("_wall")
     )
-    keyed = gaps.withColumn("_at", F.col("local_time") + F.make_dt_interval(mins=F.lit(horizon_minutes)))
-    return keyed.join(later, ["symbol", "_at"], "inner").drop("_at")
 
 
 def fill_outcome(checkpoints: DataFrame) -> DataFrame:
@@ -116,22 +126,23 @@ def fill_outcome(checkpoints: DataFrame) -> DataFrame:
 def class_counts(outcomes: DataFrame, by: str = "result") -> DataFrame:
     """Per symbol and class: ``gaps`` and ``share_pct``, the class's rounded percentage.
 
-    Two small aggregations (symbols x classes rows) instead of per-row windows,
-    so no single symbol's rows are gathered into one task.
+    One aggregation to (symbol, class) rows, then a symbol total over that
+    small table.
     """
     per_class = outcomes.groupBy("symbol", by).agg(F.count(F.lit(1)).alias("gaps"))
-    per_symbol = per_class.groupBy("symbol").agg(F.sum("gaps").alias("_total"))
-    return (
-        per_class.join(per_symbol, "symbol")
-        .withColumn("share_pct", round2(F.col("gaps") * F.lit(100) / F.col("_total")))
-        .drop("_total")
-    )
+    total = F.sum("gaps").over(Window.partitionBy("symbol"))
+    return per_class.withColumn("share_pct", round2(F.col("gaps") * F.lit(100) / total))
 
 
 def category_share(outcomes: DataFrame) -> DataFrame:
-    """Add ``category_percentage``: the share of the row's outcome class in its symbol's rows."""
-    shares = class_counts(outcomes).select("symbol", "result", F.col("share_pct").alias("category_percentage"))
-    return outcomes.join(shares, ["symbol", "result"], "left")
+    """Add ``category_percentage``: the share of the row's outcome class in its symbol's rows.
+
+    Two counting windows on the symbol partitioning the rows already have, so
+    no extra shuffle and no second pass over the outcomes.
+    """
+    per_class = F.count(F.lit(1)).over(Window.partitionBy("symbol", "result"))
+    per_symbol = F.count(F.lit(1)).over(Window.partitionBy("symbol"))
+    return outcomes.withColumn("category_percentage", round2(per_class * F.lit(100) / per_symbol))
 
 
 def gap_outcome_view(
@@ -146,12 +157,11 @@ def gap_outcome_view(
     ``at`` keeps only gaps at one local time of day (e.g. the 04:00 pre-market
     bar) before the join; shares are then over the kept gaps only.
     """
-    view = bar_gap_view(bars, session=session)
-    gaps = significant_gaps(view, min_abs_pct)
+    view = price_at_horizon(bar_gap_view(bars, session=session), horizon_minutes)
+    gaps = significant_gaps(view, min_abs_pct).filter(F.col("_has_later"))
     if at is not None:
         gaps = gaps.filter(seconds_of_day(F.col("local_time")) == F.lit(to_seconds(at)))
-    checked = fill_outcome(price_at_horizon(gaps, view, horizon_minutes))
-    return category_share(checked).select(
+    return category_share(fill_outcome(gaps)).select(
         "symbol",
         F.col("local_time").alias("gap_time"),
         "gap_pct",

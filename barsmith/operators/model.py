@@ -54,7 +54,7 @@ def holdout_cutoff(df: DataFrame, holdout: float) -> Column:
     return F.date_from_unix_date(q)
 
 
-def gap_fill_classifier(gold: DataFrame, holdout: float = 0.2, reg: float = 0.01, max_iter: int = 100) -> DataFrame:
+def gap_fill_classifier(gold: DataFrame, holdout: float = 0.2, reg: float = 0.01, max_iter: int = 50) -> DataFrame:
     """Train on the earlier days, score the held-out later days.
 
     Output per held-out day: the actual ``gap_filled_flag``, the predicted

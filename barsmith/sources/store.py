@@ -25,6 +25,16 @@ def with_partition(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION, utc_date(F.col("DATETIME")))
 
 
+def for_writing(df: DataFrame) -> DataFrame:
+    """Rows grouped by bar date before a partitioned write.
+
+    The rebalance hint shuffles by date and lets adaptive execution size the
+    output: small dates are merged into one file, and a heavy date is split
+    over several tasks, so neither tiny files nor one oversized task result.
+    """
+    return with_partition(conform_stored(df)).hint("rebalance", PARTITION)
+
+
 def conform_stored(df: DataFrame) -> DataFrame:
     """Any frame with stored bar columns, in the full stored layout."""
     cols = [F.col(c) if c in df.columns else F.lit(None).cast(STORED[c].dataType).alias(c) for c in STORED_NAMES]
@@ -62,7 +72,7 @@ class BarStore:
         The write job commits its files together, so a failed run appends
         nothing and a rerun recomputes the same rows from the marks.
         """
-        with_partition(conform_stored(rows)).write.mode("append").partitionBy(PARTITION).parquet(self.path)
+        for_writing(rows).write.mode("append").partitionBy(PARTITION).parquet(self.path)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace exactly the bar dates present in ``rows`` with ``rows``.
@@ -71,7 +81,7 @@ class BarStore:
         must not be computed from this store's files (stage it first).
         """
         (
-            with_partition(conform_stored(rows))
+            for_writing(rows)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION)

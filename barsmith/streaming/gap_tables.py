@@ -43,7 +43,9 @@ class GapTables:
         return all(path_exists(spark, self.path(n)) for n in TABLES)
 
     def _write(self, df: DataFrame, name: str, dynamic: bool) -> None:
-        w = df.select(*TABLES[name].fieldNames()).write.mode("overwrite").partitionBy("symbol")
+        # A symbol's daily rows are few (one per trading day), so one file per symbol.
+        rows = df.select(*TABLES[name].fieldNames()).repartition("symbol")
+        w = rows.write.mode("overwrite").partitionBy("symbol")
         if dynamic:
             w = w.option("partitionOverwriteMode", "dynamic")
         w.parquet(self.path(name))
