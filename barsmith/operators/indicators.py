@@ -141,6 +141,10 @@ def long_rolling(bars: DataFrame, n: int = 1560) -> DataFrame:
     return out.withColumn(f"vwap_{n}", safe_div(F.col(f"weighted_sum_{n}"), F.col(f"total_vol_{n}")))
 
 
+# Width of the chunks the exponential average is scanned in, in microseconds.
+EMA_CHUNK_MICROS = 3600 * 1_000_000
+
+
 def ema(bars: DataFrame, span: int = 20, value: str = "close", name: str = "ema_20") -> DataFrame:
     """True exponential moving average of ``value`` per symbol.
 
@@ -148,20 +152,61 @@ def ema(bars: DataFrame, span: int = 20, value: str = "close", name: str = "ema_
     later bar gives ``a * value + (1 - a) * previous``, and a NULL value keeps
     the previous average. Bars before the first value get NULL.
 
-    The recurrence is sequential, so it runs per symbol with ``applyInPandas``
-    over the (symbol, ts, value) columns only; a symbol's series is bounded by
-    the calendar.
+    The recurrence is linear, so it runs as a parallel scan in which no task
+    holds more than one symbol-hour of bars:
+
+    1. within each (symbol, hour) chunk, with ``n`` the running count of values
+       and ``k = 1 - a``, the chunk's own recurrence started from zero is
+       ``L = a * k^n * sum(k^-n_j * x_j)``, two running windows in the JVM
+       (``k^-n_j`` stays below 4 for twelve five-minute bars, so the sum is
+       numerically stable);
+    2. per symbol, a pass over one row per chunk carries the average from chunk
+       to chunk (``carry' = k^n_end * carry + L_end``); this table is one row
+       per symbol-hour, about twelve times smaller than the bars;
+    3. each bar's average is ``k^n * carry + L``, where a symbol's first chunk
+       with values starts from its first value.
     """
     alpha = 2.0 / (span + 1)
+    keep = 1.0 - alpha
+    x = F.nanvl(F.col(value).cast("double"), F.lit(None).cast("double"))
+    chunk = F.floor(F.unix_micros(F.col("ts")) / F.lit(EMA_CHUNK_MICROS))
+    run = Window.partitionBy("symbol", "_chunk").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    step = (
+        bars.select("symbol", "ts", x.alias("_x"), chunk.alias("_chunk"))
+        .withColumn("_n", F.count("_x").over(run))
+        .withColumn("_t", F.sum(F.pow(F.lit(keep), -F.col("_n")) * F.col("_x")).over(run))
+        .withColumn("_L", F.coalesce(F.lit(alpha) * F.pow(F.lit(keep), F.col("_n")) * F.col("_t"), F.lit(0.0)))
+    )
+    ends = step.groupBy("symbol", "_chunk").agg(
+        F.max_by("_L", "ts").alias("_L_end"),
+        F.max("_n").alias("_n_end"),
+        F.min_by("_x", F.when(F.col("_x").isNotNull(), F.col("ts"))).alias("_first"),
+    )
 
-    def per_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts", kind="stable")
-        curve = pdf[value].astype("float64").ewm(alpha=alpha, adjust=False, ignore_na=True).mean()
-        return pd.DataFrame({"symbol": pdf["symbol"], "ts": pdf["ts"], name: curve})
+    def carry_across_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_chunk", kind="stable")
+        carry = float("nan")
+        starts, fresh = [], []
+        for local, n, first in zip(pdf["_L_end"], pdf["_n_end"], pdf["_first"]):
+            is_fresh = carry != carry
+            start = first if is_fresh and n > 0 else carry
+            starts.append(start)
+            fresh.append(is_fresh)
+            if start == start:
+                carry = keep ** int(n) * start + local
+        return pd.DataFrame(
+            {"symbol": pdf["symbol"].to_numpy(), "_chunk": pdf["_chunk"].to_numpy(), "_start": starts, "_fresh": fresh}
+        )
 
-    schema = f"symbol string, ts timestamp, {name} double"
-    slim = bars.select("symbol", "ts", F.col(value).cast("double").alias(value))
-    curve = slim.groupBy("symbol").applyInPandas(per_symbol, schema)
+    starts = ends.groupBy("symbol").applyInPandas(
+        carry_across_chunks, "symbol string, _chunk long, _start double, _fresh boolean"
+    )
+    start = F.nanvl(F.col("_start"), F.lit(None).cast("double"))
+    avg = (
+        F.when(start.isNull() | (F.col("_fresh") & (F.col("_n") == 0)), F.lit(None).cast("double"))
+        .otherwise(F.pow(F.lit(keep), F.col("_n")) * start + F.col("_L"))
+    )
+    curve = step.join(starts, ["symbol", "_chunk"], "left").select("symbol", "ts", avg.alias(name))
     return bars.join(curve, ["symbol", "ts"], "left")
 
 
