@@ -79,6 +79,62 @@ def prior_day_features(daily: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
+def overnight_gap(daily: DataFrame) -> DataFrame:
+    """``gap_value`` and ``gap_percentage`` of the pre-market open over the previous regular close.
+
+    Days missing either price are dropped; the percentage is NULL at a zero close.
+    """
+    open_, prev = F.col("pre_market_open"), F.col("prev_regular_close")
+    return (
+        daily.filter(prev.isNotNull() & open_.isNotNull())
+        .withColumn("gap_value", open_ - prev)
+        .withColumn("gap_percentage", pct(open_ - prev, prev))
+    )
+
+
+def above_ma(daily: DataFrame) -> DataFrame:
+    """``is_above_ma_20``: 1 if the open is strictly above the prior day's 20-day average, else 0."""
+    sma = F.col("sma_20_daily")
+    return daily.withColumn("is_above_ma_20", F.when(F.col("pre_market_open") > sma, F.lit(1)).otherwise(F.lit(0)))
+
+
+def daily_trend(daily: DataFrame) -> DataFrame:
+    """``daily_trend``: UPWARD if the previous close is strictly above the prior 20-day average, else DOWNWARD."""
+    up = F.col("prev_regular_close") > F.col("sma_20_daily")
+    return daily.withColumn("daily_trend", F.when(up, F.lit("UPWARD")).otherwise(F.lit("DOWNWARD")))
+
+
+def gap_filled(daily: DataFrame) -> DataFrame:
+    """``gap_filled_flag``: 1 when regular hours traded back to the previous close.
+
+    A gap up fills when the RTH low reaches the previous close, a gap down when
+    the RTH high does. A zero gap, or a day without RTH bars, did not fill.
+    """
+    open_, prev = F.col("pre_market_open"), F.col("prev_regular_close")
+    flag = (
+        F.when((open_ > prev) & (F.col("rth_low") <= prev), F.lit(1))
+        .when((open_ < prev) & (F.col("rth_high") >= prev), F.lit(1))
+        .otherwise(F.lit(0))
+    )
+    return daily.withColumn("gap_filled_flag", flag)
+
+
+GOLD_COLUMNS = (
+    "symbol",
+    "trading_date",
+    "pre_market_open",
+    "prev_regular_close",
+    "gap_value",
+    "gap_percentage",
+    "sma_20_daily",
+    "is_above_ma_20",
+    "daily_trend",
+    "gap_filled_flag",
+    "prev_daily_vol_ma_20",
+    "prev_daily_vwap_20",
+)
+
+
 def gap_features(features: DataFrame) -> DataFrame:
     """Overnight gap, trend, position against the average and whether the gap filled.
 
@@ -87,29 +143,9 @@ def gap_features(features: DataFrame) -> DataFrame:
     filled their slots in the moving-average frames. NULL comparisons count as
     false, so ties and NULLs take the else branch.
     """
-    open_ = F.col("pre_market_open")
-    prev = F.col("prev_regular_close")
-    sma = F.col("prev_daily_sma_20")
-    gap = open_ - prev
-    filled = (
-        F.when((open_ > prev) & (F.col("rth_low") <= prev), F.lit(1))
-        .when((open_ < prev) & (F.col("rth_high") >= prev), F.lit(1))
-        .otherwise(F.lit(0))
-    )
-    return features.filter(prev.isNotNull() & open_.isNotNull()).select(
-        "symbol",
-        "trading_date",
-        open_.alias("pre_market_open"),
-        prev.alias("prev_regular_close"),
-        gap.alias("gap_value"),
-        pct(gap, prev).alias("gap_percentage"),
-        sma.alias("sma_20_daily"),
-        F.when(open_ > sma, F.lit(1)).otherwise(F.lit(0)).alias("is_above_ma_20"),
-        F.when(prev > sma, F.lit("UPWARD")).otherwise(F.lit("DOWNWARD")).alias("daily_trend"),
-        filled.alias("gap_filled_flag"),
-        F.col("prev_daily_vol_ma_20"),
-        F.col("prev_daily_vwap_20"),
-    )
+    days = features.withColumn("sma_20_daily", F.col("prev_daily_sma_20"))
+    out = gap_filled(daily_trend(above_ma(overnight_gap(days))))
+    return out.select(*GOLD_COLUMNS)
 
 
 def gold_gap_signals(bars: DataFrame, session: Session = Session()) -> DataFrame:

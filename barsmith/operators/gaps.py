@@ -35,6 +35,18 @@ def bar_gap(bars: DataFrame) -> DataFrame:
     return b.withColumn("gap_pct", pct(F.col("open") - F.col("prev_close"), F.col("prev_close")))
 
 
+def reversion_gap(bars: DataFrame) -> DataFrame:
+    """``gap_size`` and ``gap_pct`` against the previous close, rounded to 2 places and negated.
+
+    Positive means the bar opened *below* the previous close (a gap that
+    reverts upward). Needs ``prev_close``.
+    """
+    diff = F.col("open") - F.col("prev_close")
+    return bars.withColumn("gap_size", neg_round2(diff)).withColumn(
+        "gap_pct", neg_round2(safe_div(diff, F.col("prev_close")) * F.lit(100))
+    )
+
+
 def bar_gap_view(bars: DataFrame, n: int = 20, session: Session = Session()) -> DataFrame:
     """Per bar: rounded previous close, hybrid average, and the sign-inverted gap.
 
@@ -58,20 +70,19 @@ def bar_gap_view(bars: DataFrame, n: int = 20, session: Session = Session()) ->
         local_wall_time(F.col("ts"), session.tz).alias("local_time"),
         "open",
         "close",
-        prev.alias("_prev"),
+        prev.alias("prev_close"),
         hybrid_col.alias("hybrid_vma_20"),
     )
-    diff = F.col("open") - F.col("_prev")
-    return step.select(
+    return reversion_gap(step).select(
         "symbol",
         "ts",
         "local_time",
         "open",
         "close",
-        round2(F.col("_prev")).alias("prev_candle_close"),
+        round2(F.col("prev_close")).alias("prev_candle_close"),
         "hybrid_vma_20",
-        neg_round2(diff).alias("gap_size"),
-        neg_round2(safe_div(diff, F.col("_prev")) * F.lit(100)).alias("gap_pct"),
+        "gap_size",
+        "gap_pct",
     )
 
 
@@ -104,23 +115,24 @@ def price_at_horizon(view: DataFrame, horizon_minutes: int = 60) -> DataFrame:
     )
 
 
-def fill_outcome(checkpoints: DataFrame) -> DataFrame:
-    """Fill ratio against the rounded previous close, and its outcome class.
+def fill_ratio(checkpoints: DataFrame) -> DataFrame:
+    """``fill_ratio = (open - later_close) / (open - target)`` and ``pct_of_gap_filled``, not clamped.
 
-    ``fill_ratio = (open - later_close) / (open - target)`` is not clamped and is
-    NULL when the open equals the target; NULL counts as a failed fill.
+    The target is the rounded previous close; the ratio is NULL when the open
+    equals it.
     """
     ratio = safe_div(F.col("open") - F.col("later_close"), F.col("open") - F.col("prev_candle_close"))
+    return checkpoints.withColumn("fill_ratio", ratio).withColumn("pct_of_gap_filled", F.col("fill_ratio") * F.lit(100))
+
+
+def fill_outcome(checkpoints: DataFrame) -> DataFrame:
+    """Fill ratio and its outcome class: full at 1 or more, partial above 0, else failed (NULL included)."""
     result = (
         F.when(F.col("fill_ratio") >= 1, F.lit(FULL_FILL))
         .when(F.col("fill_ratio") > 0, F.lit(PARTIAL_FILL))
         .otherwise(F.lit(FAILED))
     )
-    return (
-        checkpoints.withColumn("fill_ratio", ratio)
-        .withColumn("pct_of_gap_filled", F.col("fill_ratio") * F.lit(100))
-        .withColumn("result", result)
-    )
+    return fill_ratio(checkpoints).withColumn("result", result)
 
 
 def class_counts(outcomes: DataFrame, by: str = "result") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.numeric import safe_div
+from barsmith.functions.numeric import pct, safe_div
 from barsmith.functions.time import Session, local_wall_time, seconds_of_day, to_seconds, utc_date
 
 SHORT = "SHORT"
@@ -84,6 +84,14 @@ def gap_up_signals(gold: DataFrame, daily: DataFrame, lo: float = 2.0, hi: float
     )
 
 
+def sma_deviation(bars_with_features: DataFrame) -> DataFrame:
+    """Close minus the prior day's 20-day average close, in dollars and as a percent of the average."""
+    dev = F.col("close") - F.col("sma_20_daily")
+    return bars_with_features.withColumn("deviation_val", dev).withColumn(
+        "deviation_pct", pct(dev, F.col("sma_20_daily"))
+    )
+
+
 SCREEN_COLUMNS = ("symbol", "ts", "open", "high", "low", "close", "volume", "gap_pct", "sma_20_daily", "vol_ma_20_daily")
 
 

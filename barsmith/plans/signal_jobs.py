@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.functions.numeric import pct
 from barsmith.operators import daily, gaps, reports, signals
 from barsmith.operators.bars import localize
 from barsmith.operators.stats import approx_quantiles
@@ -65,11 +64,8 @@ def bars_with_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sma_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each bar's close sits from the prior day's 20-day average close."""
-    b = bars_with_daily_features(spark, tables_dir)
-    dev = F.col("close") - F.col("sma_20_daily")
-    return b.select(
-        "symbol", "ts", "close", "sma_20_daily", dev.alias("deviation_val"), pct(dev, F.col("sma_20_daily")).alias("deviation_pct")
-    )
+    out = signals.sma_deviation(bars_with_daily_features(spark, tables_dir))
+    return out.select("symbol", "ts", "close", "sma_20_daily", "deviation_val", "deviation_pct")
 
 
 def gap_up_screen(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,3 +51,22 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def materialize(df: DataFrame, name: str, kind: str = "table", root: str | None = None,
+                namespace: str | None = None) -> DataFrame:
+    """Publish a result as a table or a view.
+
+    ``kind="view"`` registers a temporary view (the plan stays lazy).
+    ``kind="table"`` writes Parquet under ``root[/namespace]/name``, replacing an
+    earlier version, and registers the read-back table as a view.
+    """
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    if kind != "table":
+        raise ValueError(f"kind must be 'table' or 'view', not {kind!r}")
+    if root is None:
+        raise ValueError("a table needs a root folder")
+    base = root.rstrip("/") + (f"/{namespace}" if namespace else "")
+    return publish(df, base, name)
