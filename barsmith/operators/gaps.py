@@ -193,3 +193,47 @@ def fill_rate(df: DataFrame, filled: Column, by: tuple[str, ...] = (), threshold
     return out.withColumn("fill_rate_pct", rate.cast("double")).withColumn(
         "meets_target", F.col("fill_rate_pct") >= F.lit(threshold)
     )
+
+
+# Overnight gap size buckets in absolute percent: [lower, upper) with the label shown.
+GAP_SIZE_BUCKETS = ((0.0, 1.0, "0-1%"), (1.0, 2.0, "1-2%"), (2.0, 5.0, "2-5%"), (5.0, None, "5%+"))
+
+
+def gap_size_bucket(pct_col: Column) -> Column:
+    """Label of the absolute-percent bucket a gap falls in; NULL for a NULL gap."""
+    size = F.abs(pct_col)
+    out = None
+    for lo, hi, label in GAP_SIZE_BUCKETS:
+        cond = size >= lo if hi is None else (size >= lo) & (size < hi)
+        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
+    return out
+
+
+def gap_streaks(gold: DataFrame) -> DataFrame:
+    """Runs of consecutive overnight gaps in the same direction per symbol.
+
+    Direction is UP for a positive gap, DOWN for a negative one; a zero gap
+    ends a run and starts none. Consecutive means adjacent gap days of the
+    symbol. Each run reports its first and last day, its length, how many of
+    its gaps filled, and whether the next gap day's gap filled.
+    """
+    by_day = Window.partitionBy("symbol").orderBy("trading_date")
+    direction = F.when(F.col("gap_value") > 0, F.lit("UP")).when(F.col("gap_value") < 0, F.lit("DOWN"))
+    marked = gold.select(
+        "symbol",
+        "trading_date",
+        "gap_filled_flag",
+        direction.alias("direction"),
+        F.row_number().over(by_day).alias("_i"),
+        F.lead("gap_filled_flag").over(by_day).alias("_next_filled"),
+    )
+    runs = marked.filter(F.col("direction").isNotNull()).withColumn(
+        "_run", F.col("_i") - F.row_number().over(Window.partitionBy("symbol", "direction").orderBy("trading_date"))
+    )
+    return runs.groupBy("symbol", "direction", "_run").agg(
+        F.min("trading_date").alias("start_date"),
+        F.max("trading_date").alias("end_date"),
+        F.count(F.lit(1)).alias("days"),
+        F.sum("gap_filled_flag").cast("long").alias("filled"),
+        F.max_by("_next_filled", "trading_date").alias("next_gap_filled"),
+    ).drop("_run")

@@ -65,3 +65,12 @@ def fill_pct_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame
     """Approximate quartiles of the filled percentage of significant bar gaps, per symbol."""
     outcomes = gaps.gap_outcome_view(stored_bars(spark, tables_dir))
     return approx_quantiles(outcomes, "pct_of_gap_filled", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+
+
+def gap_fill_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and New York hour of day, the share of significant bar gaps that filled within the hour."""
+    outcomes = gaps.gap_outcome_view(stored_bars(spark, tables_dir)).withColumn("hour", F.hour("gap_time"))
+    filled = F.col("result").isin(gaps.FULL_FILL, gaps.PARTIAL_FILL)
+    return gaps.fill_rate(outcomes, filled, by=("hour",), count_name="gaps").select(
+        "symbol", "hour", "gaps", "filled", "fill_rate_pct", "meets_target"
+    )

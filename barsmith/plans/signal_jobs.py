@@ -104,3 +104,18 @@ def gap_up_screen_recent(spark: SparkSession, tables_dir: str, as_of=None) -> Da
 def bar_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Printable gap-up screen: time to the minute, eight numeric columns rounded to 2 places."""
     return reports.format_bar_report(gap_up_screen(spark, tables_dir))
+
+
+def fill_rate_by_gap_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of overnight gaps that filled per symbol and gap-size bucket (0-1%, 1-2%, 2-5%, 5%+)."""
+    gold = _gold(spark, tables_dir).filter(F.col("gap_percentage").isNotNull())
+    sized = gold.withColumn("gap_size", gaps.gap_size_bucket(F.col("gap_percentage")))
+    out = gaps.fill_rate(sized, F.col("gap_filled_flag") == 1, by=("gap_size",))
+    return out.select("symbol", "gap_size", "days", "filled", "fill_rate_pct", "meets_target")
+
+
+def overnight_gap_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of same-direction overnight gaps per symbol, their fills and whether the next gap filled."""
+    return gaps.gap_streaks(_gold(spark, tables_dir)).select(
+        "symbol", "direction", "start_date", "end_date", "days", "filled", "next_gap_filled"
+    )
