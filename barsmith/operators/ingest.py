@@ -251,16 +251,15 @@ def dropped_bar_audit(landed: DataFrame, stored: DataFrame) -> DataFrame:
 
     ``at_or_before_mark``: at or before the symbol's mark. ``duplicate``: every
     row of a new (symbol, datetime) except the one version kept. Per symbol,
-    landed rows = appended rows + these counts.
+    landed rows = appended rows + these counts. Rows are first counted per
+    (symbol, datetime), so copies collapse before the join to the marks.
     """
-    marked = with_marks(landed.select("symbol", "datetime"), high_water_marks(stored))
+    per_key = landed.groupBy("symbol", "datetime").agg(F.count(F.lit(1)).alias("_rows"))
+    marked = with_marks(per_key, high_water_marks(stored))
     old = F.coalesce(F.col("datetime") <= F.col("hwm"), F.lit(False))
-    per_key = marked.groupBy("symbol", "datetime").agg(
-        F.count_if(old).alias("_old"), F.count_if(~old).alias("_new")
-    )
-    per_symbol = per_key.groupBy("symbol").agg(
-        F.sum("_old").alias("at_or_before_mark"),
-        F.sum(F.when(F.col("_new") > 0, F.col("_new") - 1).otherwise(F.lit(0))).alias("duplicate"),
+    per_symbol = marked.groupBy("symbol").agg(
+        F.sum(F.when(old, F.col("_rows")).otherwise(F.lit(0))).alias("at_or_before_mark"),
+        F.sum(F.when(old, F.lit(0)).otherwise(F.col("_rows") - 1)).alias("duplicate"),
     )
     long = per_symbol.select(
         "symbol",
