@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,9 +66,10 @@ def gap_fill_classifier(gold: DataFrame, holdout: float = 0.2, reg: float = 0.01
     test = feats.filter(F.col("trading_date") > cutoff)
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
-            StandardScaler(inputCol="raw", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter),
+            VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
+            LogisticRegression(
+                featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter, standardization=True
+            ),
         ]
     )
     model = pipeline.fit(train)

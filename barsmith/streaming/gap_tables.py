@@ -1,19 +1,21 @@
 """Keep the daily, gap and signal tables current while bars stream in.
 
-The tables are Parquet partitioned by symbol. After each micro-batch only the
-touched (symbol, trading day) rows of the daily table are recomputed, from
-the stored bars of those days; the gap and signal rows of the touched symbols
-are then rebuilt from their daily rows, which covers every later day whose
-20-day means or previous-day values depend on a changed day. Only the touched
-symbols' partitions are replaced, so the tables always equal a batch rebuild
-over all stored bars.
+The tables are Parquet partitioned into a fixed number of symbol buckets (a
+hash of the symbol), so the file count does not grow with the number of
+symbols. After each micro-batch only the touched (symbol, trading day) rows of
+the daily table are recomputed, from the stored bars of those days; the daily
+rows are the expensive part, since they aggregate the bars. The gap and signal
+rows of every symbol in a touched bucket are then rebuilt from their daily
+rows, which covers every later day whose 20-day means or previous-day values
+depend on a changed day. Only touched buckets are replaced, so the tables
+always equal a batch rebuild over all stored bars.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +27,15 @@ from barsmith.sources.store import BarStore
 
 TABLES = {"daily_session_summary": DAILY, "gold_gap_signals": GOLD, "signals": SIGNALS}
 
+# Number of symbol buckets the derived tables are partitioned into.
+BUCKETS = 32
+BUCKET = "symbol_bucket"
+
+
+def symbol_bucket(symbol: Column) -> Column:
+    """Stable bucket of a symbol (Murmur3 hash, as Spark's hash partitioning uses)."""
+    return F.pmod(F.hash(symbol), F.lit(BUCKETS))
+
 
 @dataclass(frozen=True)
 class GapTables:
@@ -43,9 +54,9 @@ class GapTables:
         return all(path_exists(spark, self.path(n)) for n in TABLES)
 
     def _write(self, df: DataFrame, name: str, dynamic: bool) -> None:
-        # A symbol's daily rows are few (one per trading day), so one file per symbol.
-        rows = df.select(*TABLES[name].fieldNames()).repartition("symbol")
-        w = rows.write.mode("overwrite").partitionBy("symbol")
+        bucket = symbol_bucket(F.col("symbol"))
+        rows = df.select(*TABLES[name].fieldNames(), bucket.alias(BUCKET)).repartition(BUCKET)
+        w = rows.write.mode("overwrite").partitionBy(BUCKET)
         if dynamic:
             w = w.option("partitionOverwriteMode", "dynamic")
         w.parquet(self.path(name))
@@ -75,14 +86,16 @@ class GapTables:
             .select("symbol", "trading_date")
             .distinct()
         )
-        symbols = keys.select("symbol").distinct()
+        buckets = keys.select(symbol_bucket(F.col("symbol")).alias(BUCKET)).distinct()
         since = appended.select(F.min("DATETIME")).scalar() - F.make_dt_interval(days=F.lit(2))
         recent = store.read(spark).filter(F.col("DATETIME") >= since)
         day_bars = localize(canonical_bars(recent)).join(keys, ["symbol", "trading_date"], "left_semi")
         fresh = daily.daily_session_summary(day_bars)
         kept = (
             self.read(spark, "daily_session_summary")
-            .join(symbols, "symbol", "left_semi")
+            .withColumn(BUCKET, symbol_bucket(F.col("symbol")))
+            .join(buckets, BUCKET, "left_semi")
+            .drop(BUCKET)
             .join(keys, ["symbol", "trading_date"], "left_anti")
         )
         summary = self._stage(kept.unionByName(fresh.select(*DAILY.fieldNames())), "daily_session_summary", tag)
