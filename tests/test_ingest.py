@@ -99,3 +99,20 @@ def test_merge_takes_latest_fetch_and_is_idempotent(spark, scratch):
     assert first == second
     vols = _volumes(store, spark)
     assert vols[naive("2026-03-23 16:55")] == 136248 and len(vols) == 4
+
+
+def test_conformed_feed_over_landed_table(spark):
+    import os
+
+    from barsmith.plans.ingest_jobs import conform_feed_columns
+    from tests.conftest import data_root
+
+    out = conform_feed_columns(spark, os.path.join(data_root(), "odd"))
+    assert out.columns == ["symbol", "DATETIME", "OPEN", "HIGH", "LOW", "CLOSE", "VOLUME", "LOAD_TIME"]
+    rows = out.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.countDistinct("LOAD_TIME").alias("stamps"),
+        F.sum(F.isnan("OPEN").cast("int") + F.isnan("CLOSE").cast("int")).alias("nans"),
+    ).collect()[0]
+    landed = spark.read.parquet(os.path.join(data_root(), "odd", "landed_bars.parquet")).count()
+    assert rows["n"] == landed and rows["stamps"] == 1 and rows["nans"] == 0
