@@ -3,8 +3,8 @@
 The previous bar is the previous row of the same symbol ordered by time,
 across days and nights. The outcome study compares each significant gap with
 the same symbol's bar a fixed wall-clock interval later, found with a RANGE
-window over local wall time on the symbol partitioning the previous-bar
-window already created, so the lookup needs neither a join nor a shuffle.
+window over local wall time within (symbol, local day), the next day's first
+bars copied in, so the lookup needs no join and no group larger than a day.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.numeric import neg_round2, pct, round2, safe_div
 from barsmith.functions.time import Session, local_wall_time, seconds_of_day, to_seconds
-from barsmith.operators.indicators import by_bar, hybrid_vma, long_rolling
+from barsmith.operators import series
+from barsmith.operators.indicators import hybrid_vma, long_rolling
 
 FULL_FILL = "FULL FILL"
 PARTIAL_FILL = "PARTIAL FILL"
@@ -25,8 +26,13 @@ WIDE_FRAME = 200
 
 
 def prev_bar_close(bars: DataFrame) -> DataFrame:
-    """Add ``prev_close``: close of the symbol's previous bar; NULL on its first bar."""
-    return bars.withColumn("prev_close", F.lag("close").over(by_bar()))
+    """Add ``prev_close``: close of the symbol's previous bar; NULL on its first bar.
+
+    Runs over the chunked series; the series position columns are kept for
+    later series windows.
+    """
+    out = series.chunked(bars, 1).withColumn("prev_close", F.lag("close").over(series.along_series()))
+    return series.own_rows(out)
 
 
 def bar_gap(bars: DataFrame) -> DataFrame:
@@ -57,22 +63,15 @@ def bar_gap_view(bars: DataFrame, n: int = 20, session: Session = Session()) ->
     """
     base = bars.select("symbol", "ts", "open", "close", "volume")
     if n > WIDE_FRAME:
-        wide = long_rolling(base, n)
-        hybrid = round2(F.coalesce(F.col(f"vwap_{n}"), F.col(f"sma_{n}")))
-        base = wide.select("symbol", "ts", "open", "close", "volume", hybrid.alias("hybrid_vma_20"))
-        hybrid_col = F.col("hybrid_vma_20")
+        wide = long_rolling(prev_bar_close(base), n)
+        step = wide.withColumn("hybrid_vma_20", round2(F.coalesce(F.col(f"vwap_{n}"), F.col(f"sma_{n}"))))
     else:
-        hybrid_col = hybrid_vma(n)
-    prev = F.lag("close").over(by_bar())
-    step = base.select(
-        "symbol",
-        "ts",
-        local_wall_time(F.col("ts"), session.tz).alias("local_time"),
-        "open",
-        "close",
-        prev.alias("prev_close"),
-        hybrid_col.alias("hybrid_vma_20"),
-    )
+        w = series.along_series()
+        chunks = series.chunked(base, n - 1)
+        step = series.own_rows(
+            chunks.withColumn("prev_close", F.lag("close").over(w)).withColumn("hybrid_vma_20", hybrid_vma(n, w))
+        )
+    step = step.withColumn("local_time", local_wall_time(F.col("ts"), session.tz))
     return reversion_gap(step).select(
         "symbol",
         "ts",
@@ -96,22 +95,32 @@ def wall_micros(wall: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), wall)
 
 
+DAY_MICROS = 86_400 * 1_000_000
+
+
 def price_at_horizon(view: DataFrame, horizon_minutes: int = 60) -> DataFrame:
     """Attach ``later_close``: close of the same symbol's bar exactly ``horizon`` later in wall time.
 
     A RANGE frame over local wall-clock microseconds finds that bar without a
-    join: the rows are already partitioned by symbol for the previous-bar
-    window, so only a sort on local time is added. ``_has_later`` tells
-    whether such a bar exists (its close may still be NULL). If local time
-    repeats (the autumn clock change), the later instant's close is used.
+    join. Windows run per (symbol, local day); bars in the first ``horizon`` of
+    a day are also copied into the previous day, where gaps late in the
+    evening look for them. ``_has_later`` tells whether such a bar exists (its
+    close may still be NULL). If local time repeats (the autumn clock change),
+    the later instant's close is used.
     """
     h = horizon_minutes * 60 * 1_000_000
-    w = Window.partitionBy("symbol").orderBy("_wall").rangeBetween(h, h)
+    if not 0 < h < DAY_MICROS:
+        raise ValueError("the horizon must be between 0 and 24 hours")
+    wall = wall_micros(F.col("local_time"))
+    day = F.floor(wall / F.lit(DAY_MICROS))
+    copies = F.explode(F.when(wall - day * F.lit(DAY_MICROS) < F.lit(h), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+    keyed = view.withColumn("_wall", wall).withColumn("_k", copies).withColumn("_lday", day - F.col("_k"))
+    w = Window.partitionBy("symbol", "_lday").orderBy("_wall").rangeBetween(h, h)
     return (
-        view.withColumn("_wall", wall_micros(F.col("local_time")))
-        .withColumn("later_close", F.max_by("close", "ts").over(w))
+        keyed.withColumn("later_close", F.max_by("close", "ts").over(w))
         .withColumn("_has_later", F.count(F.lit(1)).over(w) > 0)
-        .drop("_wall")
+        .filter(F.col("_k") == 0)
+        .drop("_wall", "_k", "_lday")
     )
 
 
@@ -149,12 +158,11 @@ def class_counts(outcomes: DataFrame, by: str = "result") -> DataFrame:
 def category_share(outcomes: DataFrame) -> DataFrame:
     """Add ``category_percentage``: the share of the row's outcome class in its symbol's rows.
 
-    Two counting windows on the symbol partitioning the rows already have, so
-    no extra shuffle and no second pass over the outcomes.
+    The shares are a table of symbols x classes rows; joining it back lets
+    adaptive execution broadcast it, so outcome rows are never grouped by symbol.
     """
-    per_class = F.count(F.lit(1)).over(Window.partitionBy("symbol", "result"))
-    per_symbol = F.count(F.lit(1)).over(Window.partitionBy("symbol"))
-    return outcomes.withColumn("category_percentage", round2(per_class * F.lit(100) / per_symbol))
+    shares = class_counts(outcomes).select("symbol", "result", F.col("share_pct").alias("category_percentage"))
+    return outcomes.join(shares, ["symbol", "result"], "left")
 
 
 def gap_outcome_view(

@@ -1,10 +1,10 @@
 """Rolling bar indicators per symbol.
 
 Frames count rows (bars), not time, run across days and nights, and have no
-warm-up: the first bar's average is its own value. Windows are partitioned by
-symbol, so symbols never affect each other. A symbol's bar series is bounded
-by the calendar (at most 192 five-minute bars a day), which keeps each window
-partition small however many rows the store holds.
+warm-up: the first bar's average is its own value. Symbols never affect each
+other. Windows run over a symbol's series cut into chunks of consecutive bars
+(see :mod:`barsmith.operators.series`), so a long or heavily traded series is
+spread over many tasks.
 """
 
 from __future__ import annotations
@@ -15,36 +15,38 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.numeric import round2, safe_div
 from barsmith.functions.time import utc_date
+from barsmith.operators import series
 
 
 def by_bar(order: tuple[str, ...] = ("ts",)):
+    """Window over a symbol's bars in time order (unchunked)."""
     return Window.partitionBy("symbol").orderBy(*order)
 
 
-def frame(n: int, order: tuple[str, ...] = ("ts",)):
-    """The bar and up to ``n - 1`` previous bars of the same symbol."""
-    return by_bar(order).rowsBetween(-(n - 1), 0)
+def frame(n: int, window=None):
+    """The bar and up to ``n - 1`` previous bars of the same series."""
+    return (window if window is not None else by_bar()).rowsBetween(-(n - 1), 0)
 
 
-def sma(n: int = 20, order: tuple[str, ...] = ("ts",)) -> Column:
+def sma(n: int = 20, window=None) -> Column:
     """Mean close of the last ``n`` bars, NULLs skipped."""
-    return F.avg("close").over(frame(n, order))
+    return F.avg("close").over(frame(n, window))
 
 
-def volume_ma(n: int = 20, order: tuple[str, ...] = ("ts",)) -> Column:
+def volume_ma(n: int = 20, window=None) -> Column:
     """Mean volume of the last ``n`` bars, NULLs skipped."""
-    return F.avg("volume").over(frame(n, order))
+    return F.avg("volume").over(frame(n, window))
 
 
-def rolling_vwap(n: int = 20, order: tuple[str, ...] = ("ts",)) -> Column:
+def rolling_vwap(n: int = 20, window=None) -> Column:
     """Volume-weighted mean close of the last ``n`` bars; NULL when the volume sum is 0 or NULL."""
-    w = frame(n, order)
+    w = frame(n, window)
     return safe_div(F.sum(F.col("close") * F.col("volume")).over(w), F.sum("volume").over(w))
 
 
-def hybrid_vma(n: int = 20, order: tuple[str, ...] = ("ts",)) -> Column:
+def hybrid_vma(n: int = 20, window=None) -> Column:
     """Rolling VWAP, or the rolling SMA when the frame has no volume; rounded to 2 places."""
-    return round2(F.coalesce(rolling_vwap(n, order), sma(n, order)))
+    return round2(F.coalesce(rolling_vwap(n, window), sma(n, window)))
 
 
 def cumulative_volume(bars: DataFrame, date_col: Column | None = None, name: str = "daily_cumulative_vol") -> DataFrame:
@@ -58,39 +60,44 @@ def cumulative_volume(bars: DataFrame, date_col: Column | None = None, name: str
     return bars.withColumn("_day", day).withColumn(name, F.sum("volume").over(w)).drop("_day")
 
 
-def running_last(order: tuple[str, ...] = ("ts",)) -> Column:
+def running_last(window=None) -> Column:
     """Last close in an expanding frame: the bar's own close."""
-    return F.last("close").over(by_bar(order).rowsBetween(Window.unboundedPreceding, 0))
+    w = window if window is not None else by_bar()
+    return F.last("close").over(w.rowsBetween(Window.unboundedPreceding, 0))
 
 
 def silver_indicators(bars: DataFrame, n: int = 20) -> DataFrame:
     """The indicator table: 20-bar SMA, volume MA, VWAP, UTC-daily running volume, ``ema_20``.
 
     ``ema_20`` equals the bar's close, as the table has always stored it; see
-    :func:`with_true_ema` for a real exponential average.
-
-    Both window specs sort by (symbol, UTC date, ts): ordering the 20-bar frame
-    by the date first gives the same order as ``ts`` alone, so the running
-    volume and the rolling frame share one shuffle and one sort.
+    :func:`with_true_ema` for a real exponential average. The running volume is
+    a window within (symbol, UTC day); the rolling frames run over the chunked
+    series.
     """
-    order = ("_day", "ts")
-    daily = Window.partitionBy("symbol", "_day").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        bars.withColumn("_day", utc_date(F.col("ts")))
-        .select(
-            "symbol",
-            "ts",
-            F.col("open").cast("double").alias("open"),
-            F.col("high").cast("double").alias("high"),
-            F.col("low").cast("double").alias("low"),
-            F.col("close").cast("double").alias("close"),
-            F.col("volume").cast("long").alias("volume"),
-            sma(n, order).alias(f"sma_{n}"),
-            volume_ma(n, order).alias(f"vol_ma_{n}"),
-            rolling_vwap(n, order).alias(f"vwap_{n}"),
-            F.sum("volume").over(daily).alias("daily_cumulative_vol"),
-            running_last(order).alias("ema_20"),
-        )
+    daily = Window.partitionBy("symbol", series.DAY).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    typed = series.with_position(bars).select(
+        "symbol",
+        "ts",
+        series.DAY,
+        series.POSITION,
+        F.col("open").cast("double").alias("open"),
+        F.col("high").cast("double").alias("high"),
+        F.col("low").cast("double").alias("low"),
+        F.col("close").cast("double").alias("close"),
+        F.col("volume").cast("long").alias("volume"),
+    )
+    with_daily = typed.withColumn("daily_cumulative_vol", F.sum("volume").over(daily))
+    w = series.along_series()
+    out = series.chunked(with_daily, n - 1).select(
+        "*",
+        sma(n, w).alias(f"sma_{n}"),
+        volume_ma(n, w).alias(f"vol_ma_{n}"),
+        rolling_vwap(n, w).alias(f"vwap_{n}"),
+        F.col("close").alias("ema_20"),
+    )
+    return series.drop_helpers(series.own_rows(out)).select(
+        "symbol", "ts", "open", "high", "low", "close", "volume",
+        f"sma_{n}", f"vol_ma_{n}", f"vwap_{n}", "daily_cumulative_vol", "ema_20",
     )
 
 
@@ -98,20 +105,18 @@ def long_rolling(bars: DataFrame, n: int = 1560) -> DataFrame:
     """Average close, close-times-volume sum and volume sum over the last ``n`` bars.
 
     A frame of 1,560 rows costs Spark work proportional to its width for every
-    row, so each frame sum is taken as the difference of two running sums: the
-    running sum at this bar minus the running sum ``n`` bars earlier. Counts of
-    non-NULL terms are differenced the same way, so NULLs are skipped and a
-    frame with no terms gives NULL. Volume sums stay exact in 64-bit integers.
+    row, so each frame sum is the difference of two running sums: the running
+    sum at this bar minus the running sum ``n`` bars earlier. The running sums
+    restart in every chunk, whose lead-in holds the ``n`` bars before it.
+    Counts of non-NULL terms are differenced the same way, so NULLs are skipped
+    and a frame with no terms gives NULL. Volume sums stay exact in 64-bit
+    integers.
     """
-    run = by_bar().rowsBetween(Window.unboundedPreceding, 0)
-    w = by_bar()
-    prod = F.col("close") * F.col("volume")
-    terms = {
-        "c": F.col("close"),
-        "v": F.col("volume"),
-        "p": prod,
-    }
-    step1 = bars.select(
+    cols = bars.columns
+    w = series.along_series()
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    terms = {"c": F.col("close"), "v": F.col("volume"), "p": F.col("close") * F.col("volume")}
+    step1 = series.chunked(bars, n).select(
         "*",
         *[F.sum(F.coalesce(t, F.lit(0))).over(run).alias(f"_s{k}") for k, t in terms.items()],
         *[F.count(t).over(run).alias(f"_n{k}") for k, t in terms.items()],
@@ -123,22 +128,21 @@ def long_rolling(bars: DataFrame, n: int = 1560) -> DataFrame:
     def frame_count(k: str) -> Column:
         return F.col(f"_n{k}") - F.coalesce(F.lag(f"_n{k}", n).over(w), F.lit(0))
 
-    step2 = step1.select(
-        "*",
-        *[frame_sum(k).alias(f"_fs{k}") for k in terms],
-        *[frame_count(k).alias(f"_fn{k}") for k in terms],
-    )
-
     def some(k: str) -> Column:
-        return F.col(f"_fn{k}") > 0
-
-    out = step2.select(
-        *bars.columns,
-        F.when(some("c"), F.col("_fsc") / F.col("_fnc")).alias(f"sma_{n}"),
-        F.when(some("p"), F.col("_fsp")).alias(f"weighted_sum_{n}"),
-        F.when(some("v"), F.col("_fsv")).cast("long").alias(f"total_vol_{n}"),
+        return frame_count(k) > 0
+
+    out = step1.select(
+        *cols,
+        series.LEAD_IN,
+        series.CHUNK,
+        F.when(some("c"), frame_sum("c") / frame_count("c")).alias(f"sma_{n}"),
+        F.when(some("p"), frame_sum("p")).alias(f"weighted_sum_{n}"),
+        F.when(some("v"), frame_sum("v")).cast("long").alias(f"total_vol_{n}"),
+    )
+    out = series.own_rows(out).withColumn(
+        f"vwap_{n}", safe_div(F.col(f"weighted_sum_{n}"), F.col(f"total_vol_{n}"))
     )
-    return out.withColumn(f"vwap_{n}", safe_div(F.col(f"weighted_sum_{n}"), F.col(f"total_vol_{n}")))
+    return out
 
 
 # Width of the chunks the exponential average is scanned in, in microseconds.
