@@ -172,3 +172,44 @@ def test_stream_gap_table_equals_batch_rebuild(spark, scratch):
     assert_same_rows(got, expected[got.columns])
     latest = tables.read(spark, "signals")
     assert latest.count() == got.select("symbol").distinct().count()
+
+
+def test_many_micro_batches_and_restart_keep_tables_equal_to_rebuild(spark, scratch):
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    landed = pq.read_table(os.path.join(tables_dir, "landed_bars.parquet"))
+    fetches = landed.group_by(["batch_id", "fetched_at"]).aggregate([]).sort_by([("fetched_at", "ascending"), ("batch_id", "ascending")])
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    ids = fetches.column("batch_id").to_pylist()
+    for n, bid in enumerate(ids):
+        part = landed.filter(pa.compute.equal(landed.column("batch_id"), bid))
+        path = os.path.join(landing, f"fetch-{n:05d}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+        if n == len(ids) // 2:
+            break
+    store = BarStore(f"{scratch}/store", (f"{tables_dir}/bronze_bars.parquet",))
+    tables = GapTables(f"{scratch}/tables")
+    tables.rebuild(spark, store)
+
+    def refresh(appended, epoch_id):
+        tables.refresh(spark, store, appended, f"epoch={epoch_id}")
+
+    args = (spark, landing, store, f"{scratch}/ck", f"{scratch}/staging", refresh)
+    stream_ingest(*args, max_files_per_trigger=250)
+    for n, bid in enumerate(ids[len(ids) // 2 + 1:], start=len(ids) // 2 + 1):
+        part = landed.filter(pa.compute.equal(landed.column("batch_id"), bid))
+        path = os.path.join(landing, f"fetch-{n:05d}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+    stream_ingest(*args, max_files_per_trigger=250)
+
+    bars = canonical_bars(store.read(spark))
+    gold = daily.gap_features(daily.prior_day_features(daily.daily_session_summary(bars)))
+    assert_same_rows(tables.read(spark, "gold_gap_signals"), gold.toPandas())
+    from barsmith.operators import signals
+
+    assert_same_rows(tables.read(spark, "signals"), signals.scan_signals(gold).toPandas())
+    summary = daily.daily_session_summary(bars).toPandas()
+    got = tables.read(spark, "daily_session_summary")
+    assert_same_rows(got, summary[got.columns])
