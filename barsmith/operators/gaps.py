@@ -98,29 +98,42 @@ def wall_micros(wall: Column) -> Column:
 DAY_MICROS = 86_400 * 1_000_000
 
 
-def price_at_horizon(view: DataFrame, horizon_minutes: int = 60) -> DataFrame:
-    """Attach ``later_close``: close of the same symbol's bar exactly ``horizon`` later in wall time.
-
-    A RANGE frame over local wall-clock microseconds finds that bar without a
-    join. Windows run per (symbol, local day); bars in the first ``horizon`` of
-    a day are also copied into the previous day, where gaps late in the
-    evening look for them. ``_has_later`` tells whether such a bar exists (its
-    close may still be NULL). If local time repeats (the autumn clock change),
-    the later instant's close is used.
+def prices_at_horizons(view: DataFrame, horizons_minutes: tuple[int, ...]) -> DataFrame:
+    """Attach ``later_close_<m>`` and ``_has_later_<m>`` for each horizon of ``m`` minutes.
+
+    ``later_close_<m>`` is the close of the same symbol's bar exactly ``m``
+    minutes later in wall time. A RANGE frame over local wall-clock
+    microseconds finds it without a join. Windows run per (symbol, local day);
+    bars in the first hours of a day (up to the longest horizon) are also
+    copied into the previous day, where gaps late in the evening look for
+    them. ``_has_later_<m>`` tells whether such a bar exists (its close may
+    still be NULL). If local time repeats (the autumn clock change), the later
+    instant's close is used.
     """
-    h = horizon_minutes * 60 * 1_000_000
-    if not 0 < h < DAY_MICROS:
-        raise ValueError("the horizon must be between 0 and 24 hours")
+    longest = max(horizons_minutes) * 60 * 1_000_000
+    if not (0 < min(horizons_minutes) and longest < DAY_MICROS):
+        raise ValueError("horizons must be between 0 and 24 hours")
     wall = wall_micros(F.col("local_time"))
     day = F.floor(wall / F.lit(DAY_MICROS))
-    copies = F.explode(F.when(wall - day * F.lit(DAY_MICROS) < F.lit(h), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
-    keyed = view.withColumn("_wall", wall).withColumn("_k", copies).withColumn("_lday", day - F.col("_k"))
-    w = Window.partitionBy("symbol", "_lday").orderBy("_wall").rangeBetween(h, h)
+    early = wall - day * F.lit(DAY_MICROS) < F.lit(longest)
+    copies = F.explode(F.when(early, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+    out = view.withColumn("_wall", wall).withColumn("_k", copies).withColumn("_lday", day - F.col("_k"))
+    for m in horizons_minutes:
+        h = m * 60 * 1_000_000
+        w = Window.partitionBy("symbol", "_lday").orderBy("_wall").rangeBetween(h, h)
+        out = out.withColumn(f"later_close_{m}", F.max_by("close", "ts").over(w)).withColumn(
+            f"_has_later_{m}", F.count(F.lit(1)).over(w) > 0
+        )
+    return out.filter(F.col("_k") == 0).drop("_wall", "_k", "_lday")
+
+
+def price_at_horizon(view: DataFrame, horizon_minutes: int = 60) -> DataFrame:
+    """Attach ``later_close`` (and ``_has_later``) for one horizon; see :func:`prices_at_horizons`."""
+    m = horizon_minutes
     return (
-        keyed.withColumn("later_close", F.max_by("close", "ts").over(w))
-        .withColumn("_has_later", F.count(F.lit(1)).over(w) > 0)
-        .filter(F.col("_k") == 0)
-        .drop("_wall", "_k", "_lday")
+        prices_at_horizons(view, (m,))
+        .withColumnRenamed(f"later_close_{m}", "later_close")
+        .withColumnRenamed(f"_has_later_{m}", "_has_later")
     )
 
 
@@ -245,3 +258,38 @@ def gap_streaks(gold: DataFrame) -> DataFrame:
         F.sum("gap_filled_flag").cast("long").alias("filled"),
         F.max_by("_next_filled", "trading_date").alias("next_gap_filled"),
     ).drop("_run")
+
+
+# Horizons of the fill curve, in minutes after the gap bar starts.
+CURVE_HORIZONS = (15, 30, 60, 120)
+
+
+def fill_rate_by_horizon(bars: DataFrame, horizons_minutes: tuple[int, ...] = CURVE_HORIZONS,
+                         min_abs_pct: float = 0.5, threshold: float = 70.0,
+                         session: Session = Session()) -> DataFrame:
+    """Per symbol and horizon: significant bar gaps with a bar that much later, and the share that filled.
+
+    A gap counts at a horizon when the same symbol has a bar exactly that many
+    minutes later; it filled (fully or partly) when ``fill_ratio > 0`` there,
+    with the ratio as in :func:`fill_outcome`. All horizons come from one pass.
+    """
+    view = prices_at_horizons(bar_gap_view(bars, session=session), horizons_minutes)
+    gaps = significant_gaps(view, min_abs_pct)
+    target = F.col("prev_candle_close")
+    per_horizon = []
+    for m in horizons_minutes:
+        ratio = safe_div(F.col("open") - F.col(f"later_close_{m}"), F.col("open") - target)
+        per_horizon.append(
+            F.struct(
+                F.lit(m).alias("horizon_minutes"),
+                F.col(f"_has_later_{m}").alias("_counted"),
+                F.coalesce(ratio > 0, F.lit(False)).alias("_filled"),
+            )
+        )
+    long = gaps.select("symbol", F.explode(F.array(*per_horizon)).alias("_h")).select("symbol", "_h.*")
+    counted = long.filter(F.col("_counted"))
+    out = counted.groupBy("symbol", "horizon_minutes").agg(
+        F.count(F.lit(1)).alias("gaps"), F.count_if(F.col("_filled")).alias("filled")
+    )
+    rate = (F.col("filled") * F.lit(100) / F.col("gaps")).cast("double")
+    return out.withColumn("fill_rate_pct", rate).withColumn("meets_target", F.col("fill_rate_pct") >= F.lit(threshold))

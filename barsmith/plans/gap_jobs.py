@@ -74,3 +74,10 @@ def gap_fill_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gaps.fill_rate(outcomes, filled, by=("hour",), count_name="gaps").select(
         "symbol", "hour", "gaps", "filled", "fill_rate_pct", "meets_target"
     )
+
+
+def fill_rate_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol, the share of significant bar gaps filled 15, 30, 60 and 120 minutes later."""
+    return gaps.fill_rate_by_horizon(stored_bars(spark, tables_dir)).select(
+        "symbol", "horizon_minutes", "gaps", "filled", "fill_rate_pct", "meets_target"
+    )

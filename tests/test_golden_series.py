@@ -124,3 +124,10 @@ def test_gap_outcomes(bars):
 def test_traded_vwap_skips_zero_volume_days(bars):
     out = daily.traded_daily_vwap(bars).orderBy("trade_date")
     assert [r["trade_date"].day for r in out.collect()] == [5, 6, 9, 11, 12]
+
+
+def test_horizons_outside_a_day_are_rejected(bars):
+    with pytest.raises(ValueError):
+        gaps.prices_at_horizons(gaps.bar_gap_view(bars), (0, 60))
+    with pytest.raises(ValueError):
+        gaps.prices_at_horizons(gaps.bar_gap_view(bars), (60, 24 * 60))
