@@ -29,6 +29,7 @@ from barsmith.sources.sinks import path_exists
 from barsmith.sources.store import BarStore
 from barsmith.sources.tables import table_path
 from barsmith.sources.workspace import run_dir
+from barsmith.streaming.gap_tables import GapTables
 
 
 def fetch_marks(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -122,9 +123,7 @@ def stream_ingest_landed_bars(spark: SparkSession, tables_dir: str, out_root: st
     return store.read_own(spark).select(*[f.name for f in APPENDED.fields])
 
 
-def _stream_with_tables(spark: SparkSession, tables_dir: str, out_root: str | None, label: str):
-    from barsmith.streaming.gap_tables import GapTables
-
+def _stream_with_tables(spark: SparkSession, tables_dir: str, out_root: str | None, label: str) -> GapTables:
     root = out_root or run_dir(spark, label)
     store = BarStore(f"{root}/store", (table_path(tables_dir, "bronze_bars"),))
     tables = GapTables(f"{root}/tables")
