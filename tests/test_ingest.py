@@ -115,3 +115,31 @@ def test_conformed_feed_over_landed_table(spark):
     ).collect()[0]
     landed = spark.read.parquet(os.path.join(data_root(), "odd", "landed_bars.parquet")).count()
     assert rows["n"] == landed and rows["stamps"] == 1 and rows["nans"] == 0
+
+
+def test_load_window_uses_watchlist_lookback(spark):
+    from barsmith.sources.schemas import STORED, WATCHLIST
+
+    as_of = dt.datetime(2026, 3, 31, 12, 0, tzinfo=dt.timezone.utc)
+    # Made-up watchlist rows typed the way people enter them: padded and lower case.
+    watch = spark.createDataFrame(
+        [
+            ("  abcd ", "Abcd Holdings", None, as_of, 5, True, None),
+            ("efgh", "Efgh Corp", "XNAS", as_of, None, True, None),
+        ],
+        WATCHLIST,
+    )
+    rows = [
+        (1, "2026-03-31 11:00", "ABCD", "2026-03-20 15:00", 1.0, 1.0, 1.0, 1.0, 1),
+        (1, "2026-03-31 11:00", "ABCD", "2026-03-28 15:00", 1.0, 1.0, 1.0, 1.0, 1),
+        (2, "2026-03-31 11:00", "EFGH", "2026-01-20 15:00", 1.0, 1.0, 1.0, 1.0, 1),
+        (2, "2026-03-31 11:00", "EFGH", "2026-03-28 15:00", 1.0, 1.0, 1.0, 1.0, 1),
+        (3, "2026-03-31 11:00", "IJKL", "2026-03-28 15:00", 1.0, 1.0, 1.0, 1.0, 1),
+        (3, "2026-03-31 11:00", "IJKL", "2026-03-29 15:00", 1.0, 1.0, 1.0, 1.0, 1),
+    ]
+    stored = spark.createDataFrame(
+        [("IJKL", dt.datetime(2026, 3, 29, 15, 0, tzinfo=dt.timezone.utc), 1.0, 1.0, 1.0, 1.0, 1, None, None)], STORED
+    )
+    out = ingest.load_window(landed_rows(spark, rows), ingest.high_water_marks(stored), watch, F.lit(as_of))
+    kept = sorted((r["symbol"], r["datetime"].day) for r in out.collect())
+    assert kept == [("ABCD", 28), ("EFGH", 28), ("IJKL", 29)]
