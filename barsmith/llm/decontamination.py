@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -151,7 +152,8 @@ def shard_hits(texts: list[list[bytes]], phrases: Phrases) -> tuple[np.ndarray,
     window hold no occurrence; neither is indexed.
     """
     sizes = np.array([len(t) for t in texts])
-    ids = np.fromiter((phrases.words.get(w, 0) for t in texts for w in [*t, b""]), np.int64, int(sizes.sum()) + len(texts))
+    every = chain.from_iterable(chain.from_iterable(zip(texts, repeat([b""]))))
+    ids = np.fromiter(map(phrases.words.get, every, repeat(0)), np.int64, int(sizes.sum()) + len(texts))
     owner = np.repeat(np.arange(len(texts)), sizes + 1)
     word = np.arange(len(ids)) - np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1)
     gaps = np.flatnonzero(ids == 0)
