@@ -8,7 +8,6 @@ walking to sampled suffix positions, and overlapping ones merge into spans to re
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, repeat
@@ -18,13 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.tables import read, slices, utf8
+from barsmith.llm.columns import without
+from barsmith.llm.tables import WORD, read, slices, utf8
 
 WINDOW = 13
 #: One hit word in this many makes a document contaminated.
 SHARE = 20
-#: Digits, a-z and all non-ASCII characters, as bytes of lower-cased UTF-8.
-WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 SHARD_BYTES = 8_000_000
 #: Phrase words searched in one pass over the documents; more phrases take more passes.
 PASS_WORDS = 2_000_000
@@ -254,5 +252,4 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the contaminated ones. Rows without a ``doc_id`` stay."""
-    bad = contamination(find_passages(docs, benchmark)).where("contaminated").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti")
+    return without(docs, contamination(find_passages(docs, benchmark)).where("contaminated"))

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.llm.columns import without
 from barsmith.llm.components import components
 from barsmith.llm.tables import read, slices, utf8
 from barsmith.sources.workspace import shared_dir
@@ -257,5 +258,4 @@ def first_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, mos
 
     Rows without a ``doc_id`` stay, since no group can name them.
     """
-    groups = near_duplicate_groups(docs, shingle_words, most_bits)
-    return docs.join(groups.where("component_id < doc_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    return without(docs, near_duplicate_groups(docs, shingle_words, most_bits).where("component_id < doc_id"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -10,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 SLICE_BYTES = 8_000_000
+#: A word of digits, a-z and non-ASCII characters, as bytes of lower-cased UTF-8.
+WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
