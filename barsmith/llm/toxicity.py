@@ -24,7 +24,7 @@ WORD = re.compile(r"[^\W_]+(?:[$@*!'][^\W_]+)*")
 #: Words in a passage, lengths of n-grams, and the table they are hashed into.
 PASSAGE, GRAMS, BUCKETS, SIZE = 32, (3, 4, 5), 1 << 18, 8
 #: Labelled documents of each class that the model is fitted on, at most about.
-SAMPLE = 4_000
+SAMPLE = 3_000
 REMEMBERED = 500_000
 THRESHOLD = 0.7
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -34,10 +34,10 @@ def grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """(word, bucket) for every n-gram of each word, its ends marked, and for the word itself."""
     sizes = np.array([len(w) + 2 for w in words])
     codes = np.frombuffer("".join(f"<{w}>" for w in words).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    owner = np.repeat(np.arange(len(words)), sizes)
+    owner = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
     first = np.cumsum(sizes) - sizes
     place = (np.arange(len(codes)) - np.repeat(first, sizes)).astype(np.uint64)
-    hashes, owners = [np.add.reduceat((codes + place) * (codes + FACTOR) * (place * FACTOR | np.uint64(1)), first)], [np.arange(len(words))]
+    hashes, owners = [np.add.reduceat((codes + place) * (codes + FACTOR) * (place * FACTOR | np.uint64(1)), first)], [np.arange(len(words), dtype=np.int32)]
     for n in GRAMS:
         inside = np.flatnonzero(owner[: len(codes) - n + 1] == owner[n - 1 :])
         h = np.full(len(inside), n, np.uint64)
@@ -46,7 +46,7 @@ def grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
             h ^= h >> np.uint64(29)
         hashes.append(h)
         owners.append(owner[inside])
-    return np.concatenate(owners), (np.concatenate(hashes) * FACTOR >> np.uint64(46)).astype(np.int64)
+    return np.concatenate(owners), (np.concatenate(hashes) * FACTOR >> np.uint64(46)).astype(np.int32)
 
 
 def passages(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
