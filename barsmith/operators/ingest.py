@@ -27,6 +27,10 @@ STORED_BAR_COLUMNS = ["DATETIME", "OPEN", "HIGH", "LOW", "CLOSE", "VOLUME"]
 LEGACY_RENAMES = {"EXTRACTED_AT": "LOAD_TIME"}
 
 
+#: A look-back day has 24 hours, also where clocks change.
+MICROS_PER_DAY = 86_400_000_000
+
+
 def _now(now: dt.datetime | Column | None) -> Column:
     if now is None:
         return F.current_timestamp()
@@ -121,7 +125,7 @@ def load_window(landed: DataFrame, marks: DataFrame, watchlist: DataFrame, as_of
         F.upper(F.trim(F.col("symbol"))).alias("symbol"), F.col("lookback_days").alias("_lookback")
     )
     days = F.coalesce(F.col("_lookback"), F.lit(lookback_days))
-    start = F.coalesce(F.col("hwm"), as_of - F.make_dt_interval(days=days))
+    start = F.coalesce(F.col("hwm"), F.timestamp_micros(F.unix_micros(as_of) - days.cast("long") * MICROS_PER_DAY))
     out = with_marks(landed, marks).join(look, "symbol", "left")
     return out.filter(F.col("datetime") >= start).select(*landed.columns)
 

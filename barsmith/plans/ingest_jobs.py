@@ -1,8 +1,7 @@
 """Ingest jobs: move landed vendor fetches into the stored bar table.
 
-Each job that changes the store stages its result in the run folder first
-and only then touches the store, so a stopped run leaves the store either
-unchanged or complete, and a rerun reaches the same table.
+A job's rows become part of the store when its run is committed, after they are all
+written. A stopped job has changed nothing, and a rerun reaches the same table.
 """
 
 from __future__ import annotations
@@ -16,51 +15,37 @@ from barsmith.functions.time import utc_date
 from barsmith.operators import ingest
 from barsmith.operators.bars import canonical_bars
 from barsmith.sources.schemas import APPENDED
-from barsmith.sources.store import PARTITION, BarStore
+from barsmith.sources.store import PARTITION, BarStore, conform_stored
 from barsmith.sources.tables import read_landed, read_stored, read_watchlist, table_path
 from barsmith.sources.workspace import run_dir
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and return it read back: a lineage cut in the shared folder."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def ingest_into_store(spark: SparkSession, landed: DataFrame, store: BarStore, staging: str,
+def ingest_into_store(spark: SparkSession, landed: DataFrame, store: BarStore,
                       now: dt.datetime | Column | None = None) -> DataFrame:
     """Append the new bars of ``landed`` to ``store``; returns the appended rows.
 
     New bars are those strictly after each symbol's mark, one version per key.
     Running it again over the same input appends nothing.
     """
-    batch = ingest.ingest_batch(landed, store.read(spark), now)
-    staged = stage(batch.select(*[f.name for f in APPENDED.fields]), f"{staging}/appended")
-    store.append(staged)
-    return staged
-
+    run = store.append(ingest.ingest_batch(landed, store.read(spark), now))
+    return store.read_run(spark, run).select(*APPENDED.fieldNames())
 
-def adopt_legacy(spark: SparkSession, legacy: DataFrame, store: BarStore, staging: str) -> None:
-    """Rewrite a legacy bar table into ``store``: one row per key, EXTRACTED_AT folded into LOAD_TIME."""
-    rows = stage(ingest.stored_rows(legacy), f"{staging}/adopted")
-    store.replace_days(rows)
 
-
-def merge_into_store(spark: SparkSession, landed: DataFrame, store: BarStore, staging: str,
+def merge_into_store(spark: SparkSession, landed: DataFrame, store: BarStore, legacy: DataFrame | None = None,
                      now: dt.datetime | Column | None = None) -> None:
     """Upsert the vendor's latest version of each landed bar into ``store``.
 
-    Only the bar dates the landed rows touch are read and rewritten; the list
-    of touched dates is small (one entry per day of the batch). The merged
-    days are staged before the store's partitions are swapped, so a rerun
-    after a stop produces the same table.
+    Only the bar dates that the landed rows touch are read and rewritten. A store without
+    any run yet adopts the ``legacy`` bars in the same write: one row per key, EXTRACTED_AT
+    folded into LOAD_TIME. Bars that already equal the latest version keep their load
+    time, so merging the same rows again changes nothing.
     """
-    days = [r[0] for r in landed.select(utc_date(F.col("datetime")).alias("d")).distinct().collect()]
-    if not days:
-        return
-    touched = store.read_own(spark).filter(F.col(PARTITION).isin(days))
-    merged = stage(ingest.merge_revisions(touched, landed, now), f"{staging}/merged")
-    store.replace_days(merged)
+    if legacy is not None and not store.exists(spark):
+        stored = conform_stored(ingest.stored_rows(legacy))
+    else:
+        days = landed.select(utc_date(F.col("datetime")).alias(PARTITION)).distinct()
+        stored = store.read_own(spark).join(days, PARTITION, "left_semi")
+    store.replace_days(ingest.merge_revisions(stored, landed, now))
 
 
 # --- jobs over a folder of tables -------------------------------------------
@@ -123,15 +108,12 @@ def ingest_landed_bars(spark: SparkSession, tables_dir: str, store_root: str | N
     """
     root = store_root or run_dir(spark, "ingest")
     store = BarStore(f"{root}/store", (table_path(tables_dir, "bronze_bars"),))
-    return ingest_into_store(spark, read_landed(spark, tables_dir), store, f"{root}/staging")
+    return ingest_into_store(spark, read_landed(spark, tables_dir), store)
 
 
 def merge_landed_revisions(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Adopt the stored table into a date-partitioned store, merge the landed revisions, return the table."""
     root = store_root or run_dir(spark, "merge")
     store = BarStore(f"{root}/store")
-    adopt_legacy(spark, read_stored(spark, tables_dir), store, f"{root}/staging")
-    merge_into_store(spark, read_landed(spark, tables_dir), store, f"{root}/staging")
+    merge_into_store(spark, read_landed(spark, tables_dir), store, read_stored(spark, tables_dir))
     return store.read(spark).select("symbol", "DATETIME", "OPEN", "HIGH", "LOW", "CLOSE", "VOLUME", "LOAD_TIME")
-
-

@@ -43,7 +43,7 @@ def run_daily(spark: SparkSession, landed: DataFrame, watchlist: DataFrame, stor
     """One scheduled run over ``store``; tables are published under ``out_root``."""
     listed = listed_symbols(watchlist)
     mine = landed.join(listed, "symbol", "left_semi")
-    appended = ingest_into_store(spark, mine, store, f"{out_root}/staging", now)
+    appended = ingest_into_store(spark, mine, store, now)
 
     bars = canonical_bars(store.read(spark))
     silver = publish(indicators.silver_indicators(bars).select(*SILVER_COLUMNS), out_root, "silver_indicators")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def column_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict[str, str]) -> tuple:
     """Smallest and largest value of ``column``, from a one-row query run by the warehouse."""
-    query = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
+    query = f'SELECT MIN("{column}") AS lo, MAX("{column}") AS hi FROM {table}'
     row = spark.read.jdbc(url, f"({query}) bounds", properties=properties).first()
     return row[0], row[1]
 

@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system, whatever the scheme; a bare path belongs to the cluster's default one."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any Hadoop file system."""
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether ``path`` exists, on any file system that Spark reads."""
+    where, fs = hadoop_path(spark, path)
+    return fs.exists(where)
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet table, creating it if absent.
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``, sorted; none if it does not exist."""
+    where, fs = hadoop_path(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(where)) if fs.exists(where) else []
 
-    Spark's commit protocol publishes the files of a write job together, so a
-    job that dies midway leaves no partial append behind.
-    """
-    df.write.mode("append").parquet(path)
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    where, fs = hadoop_path(spark, path)
+    fs.create(where, True).close()
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:

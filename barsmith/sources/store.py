@@ -1,21 +1,24 @@
-"""The stored bar table: Parquet partitioned by the bar's UTC date.
+"""The stored bar table: Parquet partitioned by run and by the bar's UTC date.
 
-Daily partitions keep each folder a size that grows with the number of
-symbols, let time filters prune whole days, and let a merge rewrite only the
-days it touches. A store may also read earlier tables (``snapshots``) that it
-never writes, e.g. a legacy table it continues.
+Every change is a run with a folder of its own, ``run=<name>``, and counts once its commit
+record exists. Readers see committed runs only, so a stop at any moment leaves the table
+as it was, and running the same change again replaces the folder it left behind. A run
+either adds rows or replaces whole days, which hides the same days of earlier runs.
+
+Daily partitions let time filters prune whole days. A store may also read earlier tables
+(``snapshots``) that it never writes, e.g. a legacy table it continues.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.time import utc_date
 from barsmith.sources.schemas import STORED
-from barsmith.sources.sinks import path_exists
+from barsmith.sources.sinks import list_names, read_or_empty, write_marker
 
 PARTITION = "bar_date"
 STORED_NAMES = [f.name for f in STORED.fields]
@@ -48,42 +51,68 @@ class BarStore:
     path: str
     snapshots: tuple[str, ...] = field(default_factory=tuple)
 
+    def commits(self, spark: SparkSession) -> list[tuple[str, str]]:
+        """(kind, run) of all committed changes, in order."""
+        return [tuple(name.split(".", 2)[1:]) for name in list_names(spark, f"{self.path}/_commits")]
+
+    def committed(self, spark: SparkSession, run: str) -> bool:
+        return any(r == run for _, r in self.commits(spark))
+
     def exists(self, spark: SparkSession) -> bool:
-        return path_exists(spark, self.path)
+        return bool(self.commits(spark))
+
+    def folders(self, spark: SparkSession) -> list[str]:
+        """The day folders that make up the table now."""
+        live: dict[str, list[str]] = {}
+        for kind, run in self.commits(spark):
+            for day in list_names(spark, f"{self.path}/run={run}"):
+                if day.startswith(f"{PARTITION}="):
+                    live[day] = [run] if kind == "replace" else [*live.get(day, []), run]
+        return [f"{self.path}/run={run}/{day}" for day, runs in live.items() for run in runs]
+
+    def read_folders(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        if not folders:
+            return with_partition(spark.createDataFrame([], STORED))
+        table = spark.read.schema(STORED).option("basePath", self.path).parquet(*folders)
+        return table.select(*STORED_NAMES, PARTITION)
 
     def read_own(self, spark: SparkSession) -> DataFrame:
         """This store's own rows, with the ``bar_date`` partition column."""
-        if not self.exists(spark):
-            return with_partition(spark.createDataFrame([], STORED))
-        return spark.read.schema(STORED).parquet(self.path).select(*STORED_NAMES, PARTITION)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All stored rows (snapshots and own) in the stored layout."""
-        parts = [spark.read.schema(STORED).parquet(p).select(*STORED_NAMES) for p in self.snapshots]
-        parts.append(self.read_own(spark).select(*STORED_NAMES))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+        return self.read_folders(spark, self.folders(spark))
+
+    def read_run(self, spark: SparkSession, run: str) -> DataFrame:
+        """The rows that one run wrote."""
+        days = [d for d in list_names(spark, f"{self.path}/run={run}") if d.startswith(f"{PARTITION}=")]
+        return self.read_folders(spark, [f"{self.path}/run={run}/{d}" for d in days]).select(*STORED_NAMES)
+
+    def read(self, spark: SparkSession, since: Column | None = None) -> DataFrame:
+        """All stored rows (snapshots and own) in the stored layout; from the day of ``since`` on, if given."""
+        own = self.read_own(spark)
+        out = (own if since is None else own.filter(F.col(PARTITION) >= utc_date(since))).select(*STORED_NAMES)
+        for path in self.snapshots:
+            out = out.unionByName(read_or_empty(spark, path, STORED).select(*STORED_NAMES))
         return out
 
-    def append(self, rows: DataFrame) -> None:
-        """Append rows, creating the table if absent.
+    def write(self, rows: DataFrame, kind: str, run: str | None) -> str:
+        spark = rows.sparkSession
+        done = self.commits(spark)
+        run = run or f"{kind}-{len(done):08d}"
+        if run not in [r for _, r in done]:
+            for_writing(rows).write.mode("overwrite").partitionBy(PARTITION).parquet(f"{self.path}/run={run}")
+            write_marker(spark, f"{self.path}/_commits/{len(done):08d}.{kind}.{run}")
+        return run
+
+    def append(self, rows: DataFrame, run: str | None = None) -> str:
+        """Add rows, creating the table if absent; returns the run's name.
 
-        The write job commits its files together, so a failed run appends
-        nothing and a rerun recomputes the same rows from the marks.
+        With a name, the same run is added once however often it is repeated. Without
+        one, a run takes the next free name, and so the folder of one that was stopped.
         """
-        for_writing(rows).write.mode("append").partitionBy(PARTITION).parquet(self.path)
+        return self.write(rows, "append", run)
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace exactly the bar dates present in ``rows`` with ``rows``.
+    def replace_days(self, rows: DataFrame, run: str | None = None) -> str:
+        """Replace exactly the bar dates present in ``rows``, which may come from this store.
 
-        ``rows`` must hold the complete new content of each of its dates and
-        must not be computed from this store's files (stage it first).
+        ``rows`` must hold the complete new content of each of its dates.
         """
-        (
-            for_writing(rows)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(self.path)
-        )
+        return self.write(rows, "replace", run)

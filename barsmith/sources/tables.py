@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barsmith.sources.schemas import LANDED, STORED, TABLE_SCHEMAS, WATCHLIST
+from barsmith.sources.sinks import path_exists, read_or_empty
 
 
 def table_path(root: str, name: str) -> str:
@@ -17,10 +16,8 @@ def table_path(root: str, name: str) -> str:
     ``<root>/<name>`` folder.
     """
     base = root.rstrip("/")
-    candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base}/{name}"
+    folder = f"{base}/{name}"
+    return folder if path_exists(SparkSession.active(), folder) else f"{folder}.parquet"
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -43,7 +40,8 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_stored(spark: SparkSession, root: str) -> DataFrame:
-    return read_parquet(spark, table_path(root, "bronze_bars"), STORED)
+    """The stored bars; before the first load there is no table, which reads as empty."""
+    return read_or_empty(spark, table_path(root, "bronze_bars"), STORED)
 
 
 def read_watchlist(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from barsmith.operators import daily, signals
 from barsmith.operators.bars import canonical_bars, localize
 from barsmith.sources.schemas import DAILY, GOLD, SIGNALS
-from barsmith.sources.sinks import path_exists
+from barsmith.sources.sinks import path_exists, write_marker
 from barsmith.sources.store import BarStore
 
 TABLES = {"daily_session_summary": DAILY, "gold_gap_signals": GOLD, "signals": SIGNALS}
@@ -51,7 +51,8 @@ class GapTables:
         return spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
 
     def exists(self, spark: SparkSession) -> bool:
-        return all(path_exists(spark, self.path(n)) for n in TABLES)
+        """Whether a first build was completed; a stopped one does not count."""
+        return path_exists(spark, f"{self.root}/_built")
 
     def _write(self, df: DataFrame, name: str, dynamic: bool) -> None:
         bucket = symbol_bucket(F.col("symbol"))
@@ -70,6 +71,7 @@ class GapTables:
         """Build all three tables from every stored bar."""
         summary = self._stage(daily.daily_session_summary(canonical_bars(store.read(spark))), "daily_session_summary", "full")
         self._publish(summary, dynamic=False, tag="full")
+        write_marker(spark, f"{self.root}/_built")
 
     def _publish(self, summary: DataFrame, dynamic: bool, tag: str) -> None:
         self._write(summary, "daily_session_summary", dynamic)
@@ -88,7 +90,7 @@ class GapTables:
         )
         buckets = keys.select(symbol_bucket(F.col("symbol")).alias(BUCKET)).distinct()
         since = appended.select(F.min("DATETIME")).scalar() - F.make_dt_interval(days=F.lit(2))
-        recent = store.read(spark).filter(F.col("DATETIME") >= since)
+        recent = store.read(spark, since).filter(F.col("DATETIME") >= since)
         day_bars = localize(canonical_bars(recent)).join(keys, ["symbol", "trading_date"], "left_semi")
         fresh = daily.daily_session_summary(day_bars)
         kept = (

@@ -9,15 +9,15 @@ running maximum is a window over the small one-row-per-fetch table, so the
 whole micro-batch is processed by a few joins and aggregations, without a
 loop on the driver.
 
-Exactly once: every micro-batch stages its appended rows under its epoch id
-and records a marker after appending them. A micro-batch that is run again
-after a failure reuses its staged rows and skips an append already made.
+Exactly once: every micro-batch is a run of the store, named after the query and the
+epoch. A micro-batch that runs again after a failure finds its run committed, or replaces
+what it had written.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import ingest
 from barsmith.sources.schemas import APPENDED, LANDED, PRICE_COLUMNS
-from barsmith.sources.sinks import path_exists
+from barsmith.sources.sinks import hadoop_path
 from barsmith.sources.store import BarStore
 from barsmith.sources.tables import table_path
 from barsmith.sources.workspace import run_dir
@@ -53,16 +53,6 @@ def ingest_fetches(batch: DataFrame, stored: DataFrame, now: dt.datetime | Colum
     return ingest.stamp_load_time(ingest.to_stored_names(picked), now)
 
 
-def _touch(spark: SparkSession, path: str) -> None:
-    if "://" not in path:
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        open(path, "a").close()
-        return
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(hpath, True).close()
-
-
 def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read landed fetch files as a stream with the declared schema.
 
@@ -72,8 +62,9 @@ def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     reader = spark.readStream.schema(LANDED)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" not in landing and os.path.isfile(landing):
-        return reader.option("pathGlobFilter", os.path.basename(landing)).parquet(os.path.dirname(landing))
+    where, fs = hadoop_path(spark, landing)
+    if fs.getFileStatus(where).isFile():
+        return reader.option("pathGlobFilter", where.getName()).parquet(where.getParent().toString())
     return reader.parquet(landing)
 
 
@@ -82,7 +73,6 @@ def stream_ingest(
     landing: str,
     store: BarStore,
     checkpoint: str,
-    staging: str,
     on_batch: Callable[[DataFrame, int], None] | None = None,
     max_files_per_trigger: int | None = None,
     now: dt.datetime | Column | None = None,
@@ -92,22 +82,14 @@ def stream_ingest(
     ``on_batch(appended, epoch_id)`` runs after each micro-batch's append,
     e.g. to refresh derived tables; it must be idempotent.
     """
-    names = [f.name for f in APPENDED.fields]
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        out = f"{staging}/epoch={epoch_id}"
-        done = f"{out}/_APPENDED"
-        if path_exists(spark, f"{out}/_SUCCESS"):
-            staged = spark.read.schema(APPENDED).parquet(out)
-        else:
-            rows = ingest_fetches(batch, store.read(spark), now).select(*names)
-            rows.write.mode("overwrite").parquet(out)
-            staged = spark.read.schema(APPENDED).parquet(out)
-        if not path_exists(spark, done):
-            store.append(staged)
-            _touch(spark, done)
+        query = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        run = f"{query}-{epoch_id:08d}"
+        if not store.committed(spark, run):
+            store.append(ingest_fetches(batch, store.read(spark), now), run)
         if on_batch is not None:
-            on_batch(staged, epoch_id)
+            on_batch(store.read_run(spark, run).select(*APPENDED.fieldNames()), epoch_id)
 
     reader = landing_stream(spark, landing, max_files_per_trigger)
     writer = reader.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -119,7 +101,7 @@ def stream_ingest_landed_bars(spark: SparkSession, tables_dir: str, out_root: st
     """Stream the landed fetches into a store continuing the stored table; returns every appended row."""
     root = out_root or run_dir(spark, "stream-ingest")
     store = BarStore(f"{root}/store", (table_path(tables_dir, "bronze_bars"),))
-    stream_ingest(spark, table_path(tables_dir, "landed_bars"), store, f"{root}/checkpoint", f"{root}/staging")
+    stream_ingest(spark, table_path(tables_dir, "landed_bars"), store, f"{root}/checkpoint")
     return store.read_own(spark).select(*[f.name for f in APPENDED.fields])
 
 
@@ -133,7 +115,7 @@ def _stream_with_tables(spark: SparkSession, tables_dir: str, out_root: str | No
     def refresh(appended: DataFrame, epoch_id: int) -> None:
         tables.refresh(spark, store, appended, f"epoch={epoch_id}")
 
-    stream_ingest(spark, table_path(tables_dir, "landed_bars"), store, f"{root}/checkpoint", f"{root}/staging", refresh)
+    stream_ingest(spark, table_path(tables_dir, "landed_bars"), store, f"{root}/checkpoint", refresh)
     return tables
 
 

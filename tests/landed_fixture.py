@@ -20,18 +20,16 @@ def landed_rows(spark, rows):
     return spark.createDataFrame(data, LANDED)
 
 
-# Two fetches of one made-up symbol, three minutes apart, with prices in the
-# single-precision form a vendor returns (UTC times; New York was on daylight
-# time). The 16:55 bar was still forming in the first fetch: the second
-# returns its final volume.
+# Two fetches of one made-up symbol, three minutes apart, with made-up prices. The 16:55
+# bar was still forming in the first fetch: the second returns its final volume.
 BATCH_1 = [
-    (1, "2026-03-23 16:58", "ABCD", "2026-03-17 13:30", 5.949999809265137, 6.010000228881836, 5.909999847412109, 5.989999771118164, 5373726),
-    (1, "2026-03-23 16:58", "ABCD", "2026-03-23 16:50", 5.78000020980835, 5.78000020980835, 5.769999980926514, 5.775000095367432, 153949),
-    (1, "2026-03-23 16:58", "ABCD", "2026-03-23 16:55", 5.775000095367432, 5.78000020980835, 5.769999980926514, 5.775000095367432, 112236),
+    (1, "2026-03-23 16:58", "ABCD", "2026-03-17 13:30", 20.5, 21.0, 20.25, 20.75, 9000),
+    (1, "2026-03-23 16:58", "ABCD", "2026-03-23 16:50", 22.0, 22.5, 21.75, 22.25, 700),
+    (1, "2026-03-23 16:58", "ABCD", "2026-03-23 16:55", 22.25, 22.5, 22.0, 22.5, 300),
 ]
 BATCH_2 = [
-    (2, "2026-03-23 17:01", "ABCD", "2026-03-23 16:55", 5.775000095367432, 5.78000020980835, 5.769999980926514, 5.775000095367432, 136248),
-    (2, "2026-03-23 17:01", "ABCD", "2026-03-23 17:00", 5.775000095367432, 5.78000020980835, 5.775000095367432, 5.775000095367432, 30842),
+    (2, "2026-03-23 17:01", "ABCD", "2026-03-23 16:55", 22.25, 22.5, 22.0, 22.5, 800),
+    (2, "2026-03-23 17:01", "ABCD", "2026-03-23 17:00", 22.5, 22.75, 22.5, 22.5, 100),
 ]
 
 

@@ -2,12 +2,13 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from barsmith.operators import ingest
-from barsmith.plans.ingest_jobs import adopt_legacy, ingest_into_store, merge_into_store
+from barsmith.plans.ingest_jobs import high_water_marks, ingest_into_store, ingest_landed_bars, merge_into_store
 from barsmith.sources.schemas import LANDED
-from barsmith.sources.store import BarStore
+from barsmith.sources.store import BarStore, for_writing
 from tests.landed_fixture import BATCH_1, BATCH_2, landed_rows, naive
 
 RUN = dt.datetime(2026, 3, 23, 17, 5, tzinfo=dt.timezone.utc)
@@ -19,33 +20,33 @@ def _volumes(store, spark):
 
 def test_first_load_then_incremental(spark, scratch):
     store = BarStore(f"{scratch}/store")
-    first = ingest_into_store(spark, landed_rows(spark, BATCH_1), store, f"{scratch}/s1", RUN)
+    first = ingest_into_store(spark, landed_rows(spark, BATCH_1), store, RUN)
     assert first.count() == 3
     assert first.select("LOAD_TIME").distinct().count() == 1
     assert set(first.columns) == {"symbol", "DATETIME", "OPEN", "HIGH", "LOW", "CLOSE", "VOLUME", "LOAD_TIME"}
 
-    second = ingest_into_store(spark, landed_rows(spark, BATCH_2), store, f"{scratch}/s2", RUN)
+    second = ingest_into_store(spark, landed_rows(spark, BATCH_2), store, RUN)
     assert [r["DATETIME"] for r in second.collect()] == [naive("2026-03-23 17:00")]
-    assert _volumes(store, spark)[naive("2026-03-23 16:55")] == 112236
+    assert _volumes(store, spark)[naive("2026-03-23 16:55")] == 300
 
-    again = ingest_into_store(spark, landed_rows(spark, BATCH_2), store, f"{scratch}/s3", RUN)
-    empty = ingest_into_store(spark, spark.createDataFrame([], LANDED), store, f"{scratch}/s4", RUN)
+    again = ingest_into_store(spark, landed_rows(spark, BATCH_2), store, RUN)
+    empty = ingest_into_store(spark, spark.createDataFrame([], LANDED), store, RUN)
     assert again.count() == 0 and empty.count() == 0
     assert store.read(spark).count() == 4
 
 
 def test_both_batches_as_one_first_load(spark, scratch):
     store = BarStore(f"{scratch}/store")
-    out = ingest_into_store(spark, landed_rows(spark, BATCH_1 + BATCH_2), store, f"{scratch}/s", RUN)
+    out = ingest_into_store(spark, landed_rows(spark, BATCH_1 + BATCH_2), store, RUN)
     assert out.count() == 4
-    assert _volumes(store, spark)[naive("2026-03-23 16:55")] == 136248
+    assert _volumes(store, spark)[naive("2026-03-23 16:55")] == 800
 
 
 def test_marks_are_per_symbol(spark, scratch):
     store = BarStore(f"{scratch}/store")
-    ingest_into_store(spark, landed_rows(spark, BATCH_1), store, f"{scratch}/s1", RUN)
+    ingest_into_store(spark, landed_rows(spark, BATCH_1), store, RUN)
     older = [(3, "2026-03-23 17:02", "OTHR", "2026-03-02 15:00", 1.0, 1.0, 1.0, 1.0, 5)]
-    out = ingest_into_store(spark, landed_rows(spark, older), store, f"{scratch}/s2", RUN)
+    out = ingest_into_store(spark, landed_rows(spark, older), store, RUN)
     assert out.count() == 1
 
 
@@ -79,10 +80,10 @@ def test_batch_move_needs_two_bar_times(spark):
 
 def test_dropped_rows_add_up(spark, scratch):
     store = BarStore(f"{scratch}/store")
-    ingest_into_store(spark, landed_rows(spark, BATCH_1), store, f"{scratch}/s1", RUN)
+    ingest_into_store(spark, landed_rows(spark, BATCH_1), store, RUN)
     landed = landed_rows(spark, BATCH_2 + BATCH_2)
     audit = {r["reason"]: r["rows"] for r in ingest.dropped_bar_audit(landed, store.read(spark)).collect()}
-    appended = ingest_into_store(spark, landed, store, f"{scratch}/s2", RUN).count()
+    appended = ingest_into_store(spark, landed, store, RUN).count()
     assert appended + sum(audit.values()) == 4
     assert audit == {"at_or_before_mark": 2, "duplicate": 1}
 
@@ -90,14 +91,13 @@ def test_dropped_rows_add_up(spark, scratch):
 def test_merge_takes_latest_fetch_and_is_idempotent(spark, scratch):
     store = BarStore(f"{scratch}/store")
     legacy = ingest.conform_feed(landed_rows(spark, BATCH_1), RUN).withColumn("EXTRACTED_AT", F.lit(None).cast("timestamp"))
-    adopt_legacy(spark, legacy, store, f"{scratch}/a")
-    merge_into_store(spark, landed_rows(spark, BATCH_2), store, f"{scratch}/m1", RUN)
+    merge_into_store(spark, landed_rows(spark, BATCH_2), store, legacy, RUN)
     first = sorted(tuple(r) for r in store.read(spark).drop("EXTRACTED_AT").collect())
-    merge_into_store(spark, landed_rows(spark, BATCH_2), store, f"{scratch}/m2", dt.datetime(2027, 1, 1))
+    merge_into_store(spark, landed_rows(spark, BATCH_2), store, legacy, dt.datetime(2027, 1, 1))
     second = sorted(tuple(r) for r in store.read(spark).drop("EXTRACTED_AT").collect())
     assert first == second
     vols = _volumes(store, spark)
-    assert vols[naive("2026-03-23 16:55")] == 136248 and len(vols) == 4
+    assert vols[naive("2026-03-23 16:55")] == 800 and len(vols) == 4
 
 
 def test_conformed_feed_over_landed_table(spark):
@@ -143,3 +143,37 @@ def test_load_window_uses_watchlist_lookback(spark):
     out = ingest.load_window(landed_rows(spark, rows), ingest.high_water_marks(stored), watch, F.lit(as_of))
     kept = sorted((r["symbol"], r["datetime"].day) for r in out.collect())
     assert kept == [("ABCD", 28), ("EFGH", 28), ("IJKL", 29)]
+
+
+def test_missing_stored_table_is_a_first_load(spark, scratch):
+    rows = landed_rows(spark, BATCH_1)
+    rows.write.parquet(f"{scratch}/tables/landed_bars.parquet")
+    assert high_water_marks(spark, f"{scratch}/tables").count() == 0
+    assert ingest_landed_bars(spark, f"{scratch}/tables", f"{scratch}/out").count() == 3
+
+
+@pytest.mark.parametrize("scheme", ["", "file:"])
+def test_stopped_runs_are_invisible_and_a_rerun_completes(spark, scratch, scheme):
+    store = BarStore(f"{scheme}{scratch}/store")
+    ingest_into_store(spark, landed_rows(spark, BATCH_1), store, RUN)
+    before = sorted(map(tuple, store.read(spark).collect()))
+    # A run that stopped after some of its files and before its commit record.
+    late = ingest.ingest_batch(landed_rows(spark, BATCH_2), store.read(spark), RUN)
+    for_writing(late).write.partitionBy("bar_date").parquet(f"{store.path}/run=append-00000001")
+    assert sorted(map(tuple, store.read(spark).collect())) == before
+    assert ingest_into_store(spark, landed_rows(spark, BATCH_2), store, RUN).count() == 1
+    assert ingest_into_store(spark, landed_rows(spark, BATCH_2), store, RUN).count() == 0
+    assert store.read(spark).count() == 4
+
+
+def test_look_back_days_have_24_hours(spark):
+    # Sixty days before this New York evening lies the change to daylight time.
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        edge = [(1, "2026-04-01 00:00", "AB", t, 1.0, 1.0, 1.0, 1.0, 1) for t in ("2026-01-30 23:30", "2026-01-31 00:00")]
+        marks = spark.createDataFrame([], "symbol string, hwm timestamp")
+        out = ingest.load_window(landed_rows(spark, edge), marks, spark.createDataFrame([], "symbol string, lookback_days int"))
+        assert out.count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -133,7 +133,7 @@ def test_stream_equals_sequential(spark, scratch, per_trigger):
     for n, rows in enumerate(fetches):
         write_fetch(landing, n, rows)
     store = BarStore(f"{scratch}/store")
-    stream_ingest(spark, landing, store, f"{scratch}/ck", f"{scratch}/staging", max_files_per_trigger=per_trigger)
+    stream_ingest(spark, landing, store, f"{scratch}/ck", max_files_per_trigger=per_trigger)
     assert _stream_result(spark, store) == sequential(fetches)
 
 
@@ -145,7 +145,7 @@ def test_restart_and_replay_change_nothing(spark, scratch):
     for n, rows in enumerate(fetches[:half]):
         write_fetch(landing, n, rows)
     store = BarStore(f"{scratch}/store")
-    args = (spark, landing, store, f"{scratch}/ck", f"{scratch}/staging")
+    args = (spark, landing, store, f"{scratch}/ck")
     stream_ingest(*args, max_files_per_trigger=1)
     for n, rows in enumerate(fetches[half:], start=half):
         write_fetch(landing, n, rows)
@@ -165,7 +165,7 @@ def test_stream_gap_table_equals_batch_rebuild(spark, scratch):
     def refresh(appended, epoch_id):
         tables.refresh(spark, store, appended, f"epoch={epoch_id}")
 
-    stream_ingest(spark, f"{tables_dir}/landed_bars.parquet", store, f"{scratch}/ck", f"{scratch}/staging", refresh)
+    stream_ingest(spark, f"{tables_dir}/landed_bars.parquet", store, f"{scratch}/ck", refresh)
     bars = canonical_bars(store.read(spark))
     expected = daily.gold_gap_signals(bars).toPandas()
     got = tables.read(spark, "gold_gap_signals")
@@ -195,7 +195,7 @@ def test_many_micro_batches_and_restart_keep_tables_equal_to_rebuild(spark, scra
     def refresh(appended, epoch_id):
         tables.refresh(spark, store, appended, f"epoch={epoch_id}")
 
-    args = (spark, landing, store, f"{scratch}/ck", f"{scratch}/staging", refresh)
+    args = (spark, landing, store, f"{scratch}/ck", refresh)
     stream_ingest(*args, max_files_per_trigger=250)
     for n, bid in enumerate(ids[len(ids) // 2 + 1:], start=len(ids) // 2 + 1):
         part = landed.filter(pa.compute.equal(landed.column("batch_id"), bid))
