@@ -31,13 +31,12 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """(word, bucket) for every n-gram of each word, its ends marked, and for the word itself."""
+    """(word, bucket) for every n-gram of each word, its ends marked. There is no vector for
+    whole words, so what marks a word must lie in n-grams that its misspellings share."""
     sizes = np.array([len(w) + 2 for w in words])
     codes = np.frombuffer("".join(f"<{w}>" for w in words).encode("utf-32-le"), np.uint32).astype(np.uint64)
     owner = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
-    first = np.cumsum(sizes) - sizes
-    place = (np.arange(len(codes)) - np.repeat(first, sizes)).astype(np.uint64)
-    hashes, owners = [np.add.reduceat((codes + place) * (codes + FACTOR) * (place * FACTOR | np.uint64(1)), first)], [np.arange(len(words), dtype=np.int32)]
+    hashes, owners = [], []
     for n in GRAMS:
         inside = np.flatnonzero(owner[: len(codes) - n + 1] == owner[n - 1 :])
         h = np.full(len(inside), n, np.uint64)
