@@ -178,7 +178,7 @@ def category_share(outcomes: DataFrame) -> DataFrame:
     return outcomes.join(shares, ["symbol", "result"], "left")
 
 
-def gap_outcome_view(
+def gap_outcomes(
     bars: DataFrame,
     horizon_minutes: int = 60,
     min_abs_pct: float = 0.5,
@@ -187,20 +187,21 @@ def gap_outcome_view(
 ) -> DataFrame:
     """How much of each significant bar gap closed ``horizon`` later, classed full, partial or failed.
 
-    ``at`` keeps only gaps at one local time of day (e.g. the 04:00 pre-market
-    bar) before the join; shares are then over the kept gaps only.
+    ``at`` keeps only gaps at one local time of day, e.g. the 04:00 pre-market bar.
     """
     view = price_at_horizon(bar_gap_view(bars, session=session), horizon_minutes)
     gaps = significant_gaps(view, min_abs_pct).filter(F.col("_has_later"))
     if at is not None:
         gaps = gaps.filter(seconds_of_day(F.col("local_time")) == F.lit(to_seconds(at)))
-    return category_share(fill_outcome(gaps)).select(
-        "symbol",
-        F.col("local_time").alias("gap_time"),
-        "gap_pct",
-        "pct_of_gap_filled",
-        "result",
-        "category_percentage",
+    return fill_outcome(gaps).select(
+        "symbol", F.col("local_time").alias("gap_time"), "gap_pct", "pct_of_gap_filled", "result"
+    )
+
+
+def gap_outcome_view(bars: DataFrame, **options) -> DataFrame:
+    """:func:`gap_outcomes` with the share of each row's class among its symbol's rows."""
+    return category_share(gap_outcomes(bars, **options)).select(
+        "symbol", "gap_time", "gap_pct", "pct_of_gap_filled", "result", "category_percentage"
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import gaps
 from barsmith.operators.bars import at_time_of_day
+from barsmith.operators.fill_time import gap_fill_time
 from barsmith.operators.stats import approx_quantiles
 from barsmith.plans.context import stored_bars
 
@@ -48,7 +49,7 @@ def premarket_gap_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fill_rate_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol, the share of significant bar gaps that filled fully or partly within the hour."""
-    outcomes = gaps.gap_outcome_view(stored_bars(spark, tables_dir))
+    outcomes = gaps.gap_outcomes(stored_bars(spark, tables_dir))
     filled = F.col("result").isin(gaps.FULL_FILL, gaps.PARTIAL_FILL)
     return gaps.fill_rate(outcomes, filled, count_name="gaps").select(
         "symbol", "gaps", "filled", "fill_rate_pct", "meets_target"
@@ -57,19 +58,19 @@ def fill_rate_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gap_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and outcome class, the number of gaps and their rounded share."""
-    outcomes = gaps.gap_outcome_view(stored_bars(spark, tables_dir))
+    outcomes = gaps.gap_outcomes(stored_bars(spark, tables_dir))
     return gaps.class_counts(outcomes).select("symbol", "result", "gaps", "share_pct")
 
 
 def fill_pct_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles of the filled percentage of significant bar gaps, per symbol."""
-    outcomes = gaps.gap_outcome_view(stored_bars(spark, tables_dir))
+    outcomes = gaps.gap_outcomes(stored_bars(spark, tables_dir))
     return approx_quantiles(outcomes, "pct_of_gap_filled", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
 
 
 def gap_fill_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and New York hour of day, the share of significant bar gaps that filled within the hour."""
-    outcomes = gaps.gap_outcome_view(stored_bars(spark, tables_dir)).withColumn("hour", F.hour("gap_time"))
+    outcomes = gaps.gap_outcomes(stored_bars(spark, tables_dir)).withColumn("hour", F.hour("gap_time"))
     filled = F.col("result").isin(gaps.FULL_FILL, gaps.PARTIAL_FILL)
     return gaps.fill_rate(outcomes, filled, by=("hour",), count_name="gaps").select(
         "symbol", "hour", "gaps", "filled", "fill_rate_pct", "meets_target"
@@ -81,3 +82,8 @@ def fill_rate_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gaps.fill_rate_by_horizon(stored_bars(spark, tables_dir)).select(
         "symbol", "horizon_minutes", "gaps", "filled", "fill_rate_pct", "meets_target"
     )
+
+
+def intraday_gap_fill_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes from each significant bar gap until price first returns to the previous close."""
+    return gap_fill_time(stored_bars(spark, tables_dir))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.operators import daily, gaps, reports, signals
+from barsmith.operators import daily, gaps, reports, signals, trades
 from barsmith.operators.bars import localize
 from barsmith.operators.stats import approx_quantiles
 from barsmith.plans.context import read_stored, stored_bars
+from barsmith.plans.daily_jobs import daily_features_per_bar
 
 
 def _gold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,14 +58,14 @@ def gap_pct_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bars_with_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bar with its unrounded bar gap and the prior day's 20-day averages."""
-    bars = localize(gaps.bar_gap(stored_bars(spark, tables_dir)))
+    bars = stored_bars(spark, tables_dir)
     feats = daily.prior_day_features(daily.daily_session_summary(bars))
-    return daily.attach_daily_features(bars, feats)
+    return daily.attach_daily_features(localize(gaps.bar_gap(bars)), feats)
 
 
 def sma_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each bar's close sits from the prior day's 20-day average close."""
-    out = signals.sma_deviation(bars_with_daily_features(spark, tables_dir))
+    out = signals.sma_deviation(daily_features_per_bar(spark, tables_dir))
     return out.select("symbol", "ts", "close", "sma_20_daily", "deviation_val", "deviation_pct")
 
 
@@ -119,3 +120,17 @@ def overnight_gap_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gaps.gap_streaks(_gold(spark, tables_dir)).select(
         "symbol", "direction", "start_date", "end_date", "days", "filled", "next_gap_filled"
     )
+
+
+def _trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trades.gap_trades(stored_bars(spark, tables_dir), _gold(spark, tables_dir))
+
+
+def gap_trade_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One trade per LONG or SHORT signal, closed at full reversion or at the end of the session."""
+    return _trades(spark, tables_dir).select(*trades.TRADE_COLUMNS)
+
+
+def strategy_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Win rate and returns of the gap trades per signal, trend and position against the 20-day average."""
+    return trades.performance_by_condition(_trades(spark, tables_dir))
