@@ -316,7 +316,7 @@ def latest_landed_versions(landed: DataFrame) -> DataFrame:
 
 
 def stored_rows(stored: DataFrame) -> DataFrame:
-    """Stored rows, one per (symbol, DATETIME), with the legacy load time folded in."""
+    """Stored rows, one per (symbol, DATETIME), with the legacy load time folded in; the latest among equal bars."""
     folded = stored.select(
         "symbol", *STORED_BAR_COLUMNS, F.coalesce(F.col("LOAD_TIME"), F.col("EXTRACTED_AT")).alias("LOAD_TIME")
     )

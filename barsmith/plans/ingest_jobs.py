@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from barsmith.functions.time import utc_date
 from barsmith.operators import ingest
 from barsmith.operators.bars import canonical_bars
+from barsmith.operators.coverage import watchlist_coverage as coverage
 from barsmith.sources.schemas import APPENDED
+from barsmith.sources.named_tables import create_namespace, reload_table
 from barsmith.sources.store import PARTITION, BarStore, conform_stored
 from barsmith.sources.tables import read_landed, read_stored, read_watchlist, table_path
 from barsmith.sources.workspace import run_dir
@@ -99,6 +101,22 @@ def stored_bar_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.stored_bar_revisions(read_landed(spark, tables_dir), bars)
 
 
+def watchlist_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Followed symbols with their last fetch, last bar and missed trading dates."""
+    return coverage(read_watchlist(spark, tables_dir), read_landed(spark, tables_dir), read_stored(spark, tables_dir))
+
+
+def migrate_stored_bars(spark: SparkSession, tables_dir: str, namespace: str = "bars",
+                        table: str = "stored_bars") -> DataFrame:
+    """Move the legacy stored bars into a managed table: one row per bar, one load time.
+
+    The given table stays as it is. Running the job again reloads the managed table.
+    """
+    create_namespace(spark, namespace, run_dir(spark, namespace))
+    bars = ingest.stored_rows(read_stored(spark, tables_dir)).select(*APPENDED.fieldNames())
+    return reload_table(bars, f"{namespace}.{table}")
+
+
 def ingest_landed_bars(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Append the landed bars newer than each symbol's mark to a store continuing the stored table.
 

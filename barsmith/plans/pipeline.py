@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import daily, indicators, signals
 from barsmith.operators.bars import canonical_bars
+from barsmith.operators.coverage import followed, ticker
+from barsmith.operators.ingest import MICROS_PER_DAY
 from barsmith.plans.bar_jobs import SILVER_COLUMNS
 from barsmith.plans.ingest_jobs import ingest_into_store
 from barsmith.sources.sinks import publish
@@ -38,6 +40,12 @@ def listed_symbols(watchlist: DataFrame) -> DataFrame:
     return watchlist.filter(F.col("active")).select(F.upper(F.trim(F.col("symbol"))).alias("symbol")).distinct()
 
 
+def publish_tables(bars: DataFrame, out_root: str) -> tuple[DataFrame, DataFrame]:
+    """Publish the indicator table and the gap table over ``bars``."""
+    silver = publish(indicators.silver_indicators(bars).select(*SILVER_COLUMNS), out_root, "silver_indicators")
+    return silver, publish(daily.gold_gap_signals(bars), out_root, "gold_gap_signals")
+
+
 def run_daily(spark: SparkSession, landed: DataFrame, watchlist: DataFrame, store: BarStore, out_root: str,
               now: dt.datetime | Column | None = None) -> RunResult:
     """One scheduled run over ``store``; tables are published under ``out_root``."""
@@ -46,8 +54,7 @@ def run_daily(spark: SparkSession, landed: DataFrame, watchlist: DataFrame, stor
     appended = ingest_into_store(spark, mine, store, now)
 
     bars = canonical_bars(store.read(spark))
-    silver = publish(indicators.silver_indicators(bars).select(*SILVER_COLUMNS), out_root, "silver_indicators")
-    gold = publish(daily.gold_gap_signals(bars), out_root, "gold_gap_signals")
+    silver, gold = publish_tables(bars, out_root)
     latest = signals.scan_signals(gold).join(listed, "symbol", "left_semi")
     sig = publish(latest, out_root, "signals")
     return RunResult(appended, silver, gold, sig)
@@ -59,3 +66,27 @@ def daily_run(spark: SparkSession, tables_dir: str, out_root: str | None = None)
     store = BarStore(f"{root}/store", (table_path(tables_dir, "bronze_bars"),))
     landed = read_landed(spark, tables_dir)
     return run_daily(spark, landed, read_watchlist(spark, tables_dir), store, root).signals
+
+
+def first_window(landed: DataFrame, watchlist: DataFrame, lookback_days: int = 60) -> DataFrame:
+    """Landed rows of followed symbols within each symbol's look-back before the latest fetch.
+
+    Symbols match whatever their case and surrounding spaces. A day has 24 hours.
+    """
+    as_of = landed.select(F.max("fetched_at")).scalar()
+    look = followed(watchlist).select(F.col("symbol").alias("_ticker"), "lookback_days")
+    days = F.coalesce("lookback_days", F.lit(lookback_days)).cast("long")
+    since = F.timestamp_micros(F.unix_micros(as_of) - days * MICROS_PER_DAY)
+    mine = landed.join(look, ticker(landed["symbol"]) == F.col("_ticker"))
+    return mine.filter(F.col("datetime") >= since).select(*landed.columns)
+
+
+def first_run(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Load the look-back window into a new store and build every table; returns the gap table.
+
+    Run again over the same fetches, it finds the store, adds nothing and publishes the same rows.
+    """
+    root = out_root or run_dir(spark, "first")
+    store = BarStore(f"{root}/store")
+    ingest_into_store(spark, first_window(read_landed(spark, tables_dir), read_watchlist(spark, tables_dir)), store)
+    return publish_tables(canonical_bars(store.read(spark)), root)[1]

@@ -23,11 +23,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsmith.operators import ingest
+from barsmith.operators import ingest, replay
+from barsmith.operators.bars import canonical_bars
 from barsmith.sources.schemas import APPENDED, LANDED, PRICE_COLUMNS
 from barsmith.sources.sinks import hadoop_path
 from barsmith.sources.store import BarStore
-from barsmith.sources.tables import table_path
+from barsmith.sources.tables import read_landed, read_stored, table_path
 from barsmith.sources.workspace import run_dir
 from barsmith.streaming.gap_tables import GapTables
 
@@ -97,6 +98,19 @@ def stream_ingest(
     query.awaitTermination()
 
 
+def signal_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The signal that each past fetch would have led to, and whether it was about the day of the fetch."""
+    landed, stored = read_landed(spark, tables_dir), read_stored(spark, tables_dir)
+    fetches = landed.groupBy("batch_id").agg(
+        F.min("symbol").alias("symbol"), F.min("fetched_at").alias("fetched_at"), F.max("datetime").alias("_last")
+    )
+    reached = fetches.join(fetch_marks(landed, stored), "batch_id").withColumn("reached", F.greatest("_mark", "_last"))
+    bars = canonical_bars(stored.unionByName(ingest_fetches(landed, stored), allowMissingColumns=True))
+    return replay.signal_replay(reached, bars).select(
+        "batch_id", "symbol", "fetched_at", "trading_date", "gap_value", "gap_percentage", "signal", "is_current"
+    )
+
+
 def stream_ingest_landed_bars(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Stream the landed fetches into a store continuing the stored table; returns every appended row."""
     root = out_root or run_dir(spark, "stream-ingest")
