@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from barsmith.functions.time import Session, local_wall_time, seconds_of_day, to_seconds
 
 BAR_KEY = ("symbol", "ts")
+#: The version of a bar that counts has the highest volume, then the highest close, and so on.
+VERSION_ORDER = ("volume", "close", "high", "low", "open")
 
 
 def best_version(df: DataFrame, keys: list[str], order: list[str], carry: list[str] | None = None) -> DataFrame:
@@ -46,7 +48,7 @@ def canonical_bars(stored: DataFrame) -> DataFrame:
     and open; NULL ranks lowest.
     """
     bars = typed_bars(stored)
-    return best_version(bars, list(BAR_KEY), ["volume", "close", "high", "low", "open"]).select(
+    return best_version(bars, list(BAR_KEY), list(VERSION_ORDER)).select(
         "symbol", "ts", "open", "high", "low", "close", "volume"
     )
 

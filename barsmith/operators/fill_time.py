@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.time import Session, local_wall_time, utc_date
+from barsmith.operators import series
 from barsmith.operators.gaps import prev_bar_close, reversion_gap, significant_gaps
 
 MONTH_KEY = ["symbol", "month"]
@@ -59,7 +60,7 @@ def gap_fill_time(bars: DataFrame, min_abs_pct: float = 0.5, session: Session =
     below the previous close, a gap down at a high at or above it. Gaps never closed keep
     NULL times. ``gap_pct`` is rounded and positive when the bar opened lower.
     """
-    priced = prev_bar_close(bars.select("symbol", "ts", "open", "high", "low", "close"))
+    priced = prev_bar_close(series.pruned(bars, "symbol", "ts", "open", "high", "low", "close"))
     by_month = priced.withColumn("month", F.trunc(utc_date(F.col("ts")), "month"))
     onward = Window.partitionBy(*MONTH_KEY).orderBy(F.col("ts").desc()).rowsBetween(Window.unboundedPreceding, 0)
     view = reversion_gap(

@@ -61,7 +61,7 @@ def bar_gap_view(bars: DataFrame, n: int = 20, session: Session = Session()) ->
     ``hybrid_vma_20`` is the ``n``-bar VWAP, or the ``n``-bar SMA when the frame
     has no volume, rounded; it keeps its name whatever ``n`` is.
     """
-    base = bars.select("symbol", "ts", "open", "close", "volume")
+    base = series.pruned(bars, "symbol", "ts", "open", "close", "volume")
     if n > WIDE_FRAME:
         wide = long_rolling(prev_bar_close(base), n)
         step = wide.withColumn("hybrid_vma_20", round2(F.coalesce(F.col(f"vwap_{n}"), F.col(f"sma_{n}"))))

@@ -176,7 +176,7 @@ def ema(bars: DataFrame, span: int = 20, value: str = "close", name: str = "ema_
     chunk = F.floor(F.unix_micros(F.col("ts")) / F.lit(EMA_CHUNK_MICROS))
     run = Window.partitionBy("symbol", "_chunk").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
     step = (
-        bars.select("symbol", "ts", x.alias("_x"), chunk.alias("_chunk"))
+        bars.select("*", x.alias("_x"), chunk.alias("_chunk"))
         .withColumn("_n", F.count("_x").over(run))
         .withColumn("_t", F.sum(F.pow(F.lit(keep), -F.col("_n")) * F.col("_x")).over(run))
         .withColumn("_L", F.coalesce(F.lit(alpha) * F.pow(F.lit(keep), F.col("_n")) * F.col("_t"), F.lit(0.0)))
@@ -210,8 +210,7 @@ def ema(bars: DataFrame, span: int = 20, value: str = "close", name: str = "ema_
         F.when(start.isNull() | (F.col("_fresh") & (F.col("_n") == 0)), F.lit(None).cast("double"))
         .otherwise(F.pow(F.lit(keep), F.col("_n")) * start + F.col("_L"))
     )
-    curve = step.join(starts, ["symbol", "_chunk"], "left").select("symbol", "ts", avg.alias(name))
-    return bars.join(curve, ["symbol", "ts"], "left")
+    return step.join(starts, ["symbol", "_chunk"], "left").select(*bars.columns, avg.alias(name))
 
 
 def with_true_ema(silver: DataFrame, span: int = 20) -> DataFrame:

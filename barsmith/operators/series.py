@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.time import utc_date
+from barsmith.operators.bars import VERSION_ORDER, typed_bars
 
 # Bars per chunk. Lead-ins must be shorter than a chunk.
 CHUNK_BARS = 16_384
@@ -35,9 +36,13 @@ def with_position(bars: DataFrame) -> DataFrame:
     """
     if POSITION in bars.columns:
         return bars
-    by_day = Window.partitionBy("symbol", DAY).orderBy("ts")
-    ranked = bars.withColumn(DAY, utc_date(F.col("ts"))).withColumn("_rn", F.row_number().over(by_day) - 1)
-    days = ranked.groupBy("symbol", DAY).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = bars.withColumn(DAY, utc_date(F.col("ts")))
+    return _positioned(ranked, ranked.groupBy("symbol", DAY).agg(F.count(F.lit(1)).alias("_n")))
+
+
+def _positioned(bars: DataFrame, days: DataFrame) -> DataFrame:
+    """A bar's position: its row number within the day, plus the bars of earlier days (``_n`` in ``days``)."""
+    ranked = bars.withColumn("_rn", F.row_number().over(Window.partitionBy("symbol", DAY).orderBy("ts")) - 1)
     earlier = Window.partitionBy("symbol").orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
     offsets = days.select("symbol", DAY, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
     return (
@@ -47,6 +52,20 @@ def with_position(bars: DataFrame) -> DataFrame:
     )
 
 
+def numbered_bars(stored: DataFrame) -> DataFrame:
+    """Canonical bars with their position in the series, from the stored table.
+
+    The same rows as ``canonical_bars``. Here the best version of a bar is the first of its
+    time in an order that also numbers the bars, so one shuffle and one sort do both.
+    """
+    versions = typed_bars(stored).withColumn(DAY, utc_date(F.col("ts")))
+    best_first = [F.col(c).desc_nulls_last() for c in VERSION_ORDER]
+    in_order = Window.partitionBy("symbol", DAY).orderBy("ts", *best_first)
+    bars = versions.withColumn("_before", F.lag("ts").over(in_order)).filter(~F.col("ts").eqNullSafe(F.col("_before")))
+    times = versions.select("symbol", DAY, "ts").distinct()
+    return _positioned(bars.drop("_before"), times.groupBy("symbol", DAY).agg(F.count(F.lit(1)).alias("_n")))
+
+
 def chunked(bars: DataFrame, lookback: int) -> DataFrame:
     """Assign bars to chunks and copy each chunk's last ``lookback`` bars into the next one.
 
@@ -76,5 +95,10 @@ def own_rows(df: DataFrame) -> DataFrame:
     return df.filter(~F.col(LEAD_IN)).drop(CHUNK, LEAD_IN)
 
 
+def pruned(bars: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the bars, and their position if it is known."""
+    return bars.select(*columns, *[c for c in (POSITION, DAY) if c in bars.columns])
+
+
 def drop_helpers(df: DataFrame) -> DataFrame:
     return df.drop(POSITION, DAY, CHUNK, LEAD_IN)

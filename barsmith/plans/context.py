@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators.bars import canonical_bars
+from barsmith.operators.series import numbered_bars
 from barsmith.sources.tables import read_landed, read_stored, read_watchlist
 
 
@@ -13,4 +14,9 @@ def stored_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return canonical_bars(read_stored(spark, tables_dir))
 
 
-__all__ = ["read_landed", "read_stored", "read_watchlist", "stored_bars"]
+def stored_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The canonical bars with their positions, for windows along each symbol's series."""
+    return numbered_bars(read_stored(spark, tables_dir))
+
+
+__all__ = ["read_landed", "read_stored", "read_watchlist", "stored_bars", "stored_series"]

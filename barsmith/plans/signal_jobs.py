@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barsmith.operators import daily, gaps, reports, signals, trades
 from barsmith.operators.bars import localize
 from barsmith.operators.stats import approx_quantiles
-from barsmith.plans.context import read_stored, stored_bars
+from barsmith.plans.context import read_stored, stored_bars, stored_series
 from barsmith.plans.daily_jobs import daily_features_per_bar
 
 
@@ -58,9 +58,8 @@ def gap_pct_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bars_with_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bar with its unrounded bar gap and the prior day's 20-day averages."""
-    bars = stored_bars(spark, tables_dir)
-    feats = daily.prior_day_features(daily.daily_session_summary(bars))
-    return daily.attach_daily_features(localize(gaps.bar_gap(bars)), feats)
+    feats = daily.prior_day_features(daily.daily_session_summary(stored_bars(spark, tables_dir)))
+    return daily.attach_daily_features(localize(gaps.bar_gap(stored_series(spark, tables_dir))), feats)
 
 
 def sma_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:

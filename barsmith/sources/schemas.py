@@ -125,3 +125,16 @@ SIGNALS = StructType(
         StructField("signal", StringType()),
     ]
 )
+
+TRADES = StructType(
+    [
+        StructField("symbol", StringType()),
+        StructField("trading_date", DateType()),
+        StructField("signal", StringType()),
+        StructField("entry_price", DoubleType()),
+        StructField("exit_ts", TimestampType()),
+        StructField("exit_price", DoubleType()),
+        StructField("exit_reason", StringType()),
+        StructField("return_pct", DoubleType()),
+    ]
+)

@@ -31,6 +31,7 @@ from barsmith.sources.store import BarStore
 from barsmith.sources.tables import read_landed, read_stored, table_path
 from barsmith.sources.workspace import run_dir
 from barsmith.streaming.gap_tables import GapTables
+from barsmith.streaming.trade_table import TradeTable
 
 
 def fetch_marks(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -119,15 +120,18 @@ def stream_ingest_landed_bars(spark: SparkSession, tables_dir: str, out_root: st
     return store.read_own(spark).select(*[f.name for f in APPENDED.fields])
 
 
-def _stream_with_tables(spark: SparkSession, tables_dir: str, out_root: str | None, label: str) -> GapTables:
-    root = out_root or run_dir(spark, label)
+def _stream_with_tables(spark: SparkSession, tables_dir: str, root: str, trades: TradeTable | None = None) -> GapTables:
     store = BarStore(f"{root}/store", (table_path(tables_dir, "bronze_bars"),))
     tables = GapTables(f"{root}/tables")
     if not tables.exists(spark):
         tables.rebuild(spark, store)
+    if trades is not None and not trades.exists(spark):
+        trades.rebuild(spark, store, tables.read(spark, "gold_gap_signals"))
 
     def refresh(appended: DataFrame, epoch_id: int) -> None:
         tables.refresh(spark, store, appended, f"epoch={epoch_id}")
+        if trades is not None:
+            trades.refresh(spark, store, tables.read(spark, "gold_gap_signals"), appended)
 
     stream_ingest(spark, table_path(tables_dir, "landed_bars"), store, f"{root}/checkpoint", refresh)
     return tables
@@ -135,9 +139,17 @@ def _stream_with_tables(spark: SparkSession, tables_dir: str, out_root: str | No
 
 def stream_gold_gap_signals(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Keep the daily gap table current while landed bars stream in; returns the table at the end."""
-    return _stream_with_tables(spark, tables_dir, out_root, "stream-gold").read(spark, "gold_gap_signals")
+    return _stream_with_tables(spark, tables_dir, out_root or run_dir(spark, "stream-gold")).read(spark, "gold_gap_signals")
 
 
 def stream_scan_signals(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Keep each symbol's latest signal current while landed bars stream in; returns the signals."""
-    return _stream_with_tables(spark, tables_dir, out_root, "stream-signals").read(spark, "signals")
+    return _stream_with_tables(spark, tables_dir, out_root or run_dir(spark, "stream-signals")).read(spark, "signals")
+
+
+def stream_trade_exits(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Follow every signal's trade while landed bars stream in; returns the trades at the end."""
+    root = out_root or run_dir(spark, "stream-trades")
+    trades = TradeTable(f"{root}/tables")
+    _stream_with_tables(spark, tables_dir, root, trades)
+    return trades.read(spark)

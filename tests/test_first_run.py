@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from barsmith.operators import signals
+from barsmith.operators import signals, trades
 from barsmith.operators.bars import canonical_bars
 from barsmith.operators.daily import gold_gap_signals
 from barsmith.plans.context import read_landed, read_stored
@@ -14,7 +14,7 @@ from barsmith.plans.pipeline import first_run, first_window
 from barsmith.sources.named_tables import create_namespace, drop_table, reload_table
 from barsmith.sources.schemas import WATCHLIST
 from barsmith.sources.store import BarStore
-from barsmith.streaming.ingest_stream import ingest_fetches, signal_replay
+from barsmith.streaming.ingest_stream import ingest_fetches, signal_replay, stream_trade_exits
 from tests.conftest import data_root
 from tests.landed_fixture import landed_rows
 
@@ -72,3 +72,12 @@ def test_replay_ends_with_todays_scan(spark, tables):
         F.max_by(F.struct("trading_date", "signal"), F.struct("fetched_at", "batch_id")).alias("s"))
     got = {r["symbol"]: tuple(r["s"]) for r in last.collect()}
     assert got and got == {s: scan[s] for s in got}
+
+
+def test_streamed_trades_equal_a_backtest(spark, tables, scratch):
+    landed, stored = read_landed(spark, tables), read_stored(spark, tables)
+    bars = canonical_bars(stored.unionByName(ingest_fetches(landed, stored), allowMissingColumns=True))
+    batch = trades.gap_trades(bars, gold_gap_signals(bars)).select(*trades.TRADE_COLUMNS)
+    expected = sorted(map(str, batch.collect()))
+    assert expected and sorted(map(str, stream_trade_exits(spark, tables, scratch).collect())) == expected
+    assert sorted(map(str, stream_trade_exits(spark, tables, scratch).collect())) == expected

@@ -53,3 +53,11 @@ def test_filters_reach_the_scan(spark):
 
     df = stored_bars(spark, os.path.join(data_root(), "sf0.001")).filter(F.col("symbol") == "X")
     assert "PushedFilters: [IsNotNull(symbol), EqualTo(symbol,X)]" in plan(df)
+
+
+def test_one_pass_picks_versions_and_numbers_bars(spark):
+    """Full rows are shuffled once by day and once by chunk, and sorted only after each."""
+    text = plan(bar_jobs.silver_table(spark, os.path.join(data_root(), "sf0.001")))
+    assert "SortAggregate" not in text
+    # The third sort is that of the small table with one row per day.
+    assert text.count("Sort [") == 3

@@ -7,9 +7,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barsmith.operators import indicators, series
+from barsmith.operators.bars import canonical_bars
 from barsmith.plans import bar_jobs, gap_jobs
 from barsmith.plans import reference_sql as sql
-from barsmith.plans.context import stored_bars
+from barsmith.plans.context import read_stored, stored_bars
 from tests.conftest import data_root
 from tests.frames import assert_same_rows, duck
 
@@ -51,3 +52,12 @@ def test_lookback_must_fit_a_chunk(spark, small_chunks):
     bars = stored_bars(spark, os.path.join(data_root(), "sf0.001"))
     with pytest.raises(ValueError):
         series.chunked(bars, 64)
+
+
+def test_numbered_bars_are_the_canonical_bars(spark):
+    stored = read_stored(spark, os.path.join(data_root(), "odd"))
+    bars = canonical_bars(stored)
+    numbered = series.numbered_bars(stored)
+    assert numbered.select(bars.columns).exceptAll(bars).isEmpty() and numbered.count() == bars.count()
+    expected = bars.withColumn("_g", F.row_number().over(Window.partitionBy("symbol").orderBy("ts")) - 1)
+    assert numbered.select("symbol", "ts", "_g").exceptAll(expected.select("symbol", "ts", "_g")).isEmpty()
