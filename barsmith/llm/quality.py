@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.columns import WHITE, let
 from barsmith.llm.tables import read
-from barsmith.sources.workspace import shared_dir
+from barsmith.sources.workspace import run_dir
 
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS, MOST_REPEATED = 50, 0.5
@@ -30,8 +30,9 @@ COMMON_WORDS = tuple(dict.fromkeys((
 LEAST_CHARS, LEAST_COMMON = 200, 40
 #: Distances (0: alike, 1: nothing in common) beyond which a document is rejected.
 MOST_CHAR_DISTANCE, MOST_WORD_DISTANCE = 0.3, 0.6
-#: A language needs one document in so many for a reference, so there are at most that many.
-REFERENCES = 10_000
+#: With fewer documents, a language's characters are compared with those of all languages:
+#: its own reference would mostly repeat the document that it judges.
+LEAST_DOCS = 20
 
 
 def repeated_words(words: Column) -> Column:
@@ -106,29 +107,32 @@ def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", l
     ``base_failed``: under 50 words, or over half of them in repeated three-word windows.
     The references are the summed histograms of all documents per language that pass this.
     A document is kept if it passes and no distance that it is long enough for is too
-    large. NULL and empty texts have no words and are rejected. Documents without a
-    language are compared with each other. There is one row per input row, repeated rows
+    large. A language with under ``LEAST_DOCS`` such documents has its characters compared
+    with all languages. Its common words are still compared within the language, since
+    those of several languages together look like none of them. NULL and empty texts have
+    no words and are rejected. Documents without a language are compared with each other. There is one row per input row, repeated rows
     included; other columns are dropped, whatever their names.
     """
-    shared_dir(docs.sparkSession)
+    folder = run_dir(docs.sparkSession, "languages")
     counted = docs.select(
         F.col(key).alias("key"), F.col(lang).alias("lang"), measures(F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("m")
     ).select("key", "lang", "m.*").select("*", "words.*").drop("words")
     counted = with_classes(counted).drop("n_chars", "signs")
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     counted = counted.withColumn("base_failed", failed).checkpoint()  # texts are read once for references and verdicts
-    rows = counted.count()
 
     def summed(name: str, size: int) -> Column:
         return F.array(*[F.sum(F.get(name, F.lit(i))) for i in range(size)]).alias(f"{name}_of_lang")
 
-    references = (
-        counted.where(~F.col("base_failed")).groupBy(F.col("lang").alias("of_lang"))
-        .agg(F.count("*").alias("docs"), summed("classes", N_CLASSES), summed("common", len(COMMON_WORDS)))
-        .where(F.col("docs") >= rows / REFERENCES)
-    )
-    compared = counted.join(F.broadcast(references), F.col("lang").eqNullSafe(F.col("of_lang")), "left")
-    chars, words = distance(F.col("classes"), F.col("classes_of_lang")), distance(F.col("common"), F.col("common_of_lang"))
+    # As a stored table the references have a known size, by which Spark chooses the join.
+    counted.where(~F.col("base_failed")).groupBy(F.col("lang").alias("of_lang")).agg(
+        F.count("*").alias("docs"), summed("classes", N_CLASSES), summed("common", len(COMMON_WORDS))
+    ).write.parquet(folder)
+    references = docs.sparkSession.read.parquet(folder)
+    of_all = references.select(F.col("classes_of_lang").alias("classes")).select(summed("classes", N_CLASSES)).first()[0]
+    compared = counted.join(references, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
+    expected = F.when(F.col("docs") >= LEAST_DOCS, F.col("classes_of_lang")).otherwise(F.array(*[F.lit(x).cast("double") for x in of_all]))
+    chars, words = distance(F.col("classes"), expected), distance(F.col("common"), F.col("common_of_lang"))
     return compared.select(
         F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         F.when(total(F.col("classes")) >= LEAST_CHARS, chars).alias("char_distance"),
