@@ -36,17 +36,20 @@ class Templates:
         self.width = len(self.words) + 1
         self.bigrams = [np.unique(a * self.width + b) for a, b in self.bigrams]
 
-    def passages(self, bigrams: np.ndarray, template: int, least: float) -> list[tuple[int, int, float]]:
-        """Passages that match a template, the best first where they overlap: (first, last bigram, coefficient)."""
+    def passages(self, bigrams: np.ndarray, template: int, least: float) -> list[tuple[float, int, int]]:
+        """Passages that match a template: (coefficient, first, last bigram), the best from each first bigram."""
         own = self.bigrams[template]
         size = len(own)
         hits = np.flatnonzero(np.isin(bigrams, own))
         fewest, longest = int(np.ceil(size * least / (2 - least))), int(size * (2 - least) / least)
+        if len(hits) < fewest:
+            return []
         # Size bound: this many hits must lie within the longest passage that could match.
-        near = np.flatnonzero(hits[fewest - 1 :] - hits[: len(hits) - fewest + 1] < longest) if len(hits) >= fewest else []
+        reach = hits + longest
+        near = np.flatnonzero(hits[fewest - 1 :] < reach[: len(hits) - fewest + 1])
         found = []
         for i in near:
-            ends = hits[i + fewest - 1 : np.searchsorted(hits, hits[i] + longest)]
+            ends = hits[i + fewest - 1 : np.searchsorted(hits, reach[i])]
             seen = {x: n for n, x in reversed(list(enumerate(bigrams[hits[i] : ends[-1] + 1].tolist())))}
             fresh = np.zeros(ends[-1] + 1 - hits[i], np.int64)
             fresh[list(seen.values())] = 1
@@ -55,40 +58,45 @@ class Templates:
             best = int(np.argmax(dice))
             if dice[best] >= least:
                 found.append((float(dice[best]), int(hits[i]), int(hits[i]) + best))
-        taken, out = -1, []
-        for score, first, last in sorted(found, key=lambda x: (x[1], -x[0])):
-            if first > taken:
-                out.append((first, last, score))
-                taken = last
-            elif score > out[-1][2]:
-                out[-1], taken = (first, last, score), last
-        return out
+        return found
 
 
 def scan(texts: list[bytes], templates: Templates, least: float) -> list[list[dict]]:
-    """The licences of each text, every one with its best coefficient and the words it spans."""
+    """The licences of each text, every one with its best coefficient and the words it spans.
+
+    Close licences match the same passage, so of overlapping passages only the one with the
+    highest coefficient counts, and the longer one if they are equal.
+    """
     words = [WORD.findall(t.lower()) for t in texts]
     sizes = np.array([len(w) + 1 for w in words])
     every = chain.from_iterable(chain.from_iterable(zip(words, repeat([b""]))))
     ids = np.fromiter(map(templates.words.get, every, repeat(0)), np.int64, int(sizes.sum()))
     bigrams = np.where((ids[:-1] > 0) & (ids[1:] > 0), ids[:-1] * templates.width + ids[1:], -1 - np.arange(len(ids) - 1))
     starts = np.cumsum(sizes) - sizes
-    known = np.flatnonzero(bigrams >= 0)
-    out: list[dict[str, dict]] = [{} for _ in texts]
-    if not len(known):
+    if not (bigrams >= 0).any():
         return [[] for _ in texts]
+    found: list[list[tuple]] = [[] for _ in texts]
     for t, name in enumerate(templates.names):
-        for first, last, score in templates.passages(bigrams, t, least):
+        for score, first, last in templates.passages(bigrams, t, least):
             doc = int(np.searchsorted(starts, first, side="right")) - 1
-            if last + 1 < starts[doc] + sizes[doc] and score > out[doc].get(name, {"dice": 0})["dice"]:
-                out[doc][name] = {"licence": name, "dice": score, "first_word": first - int(starts[doc]), "last_word": last + 1 - int(starts[doc])}
-    return [[x[n] for n in sorted(x)] for x in out]
+            if last + 1 < starts[doc] + sizes[doc]:
+                found[doc].append((-score, first - last, t, first - int(starts[doc]), last + 1 - int(starts[doc]), name))
+    out = []
+    for passages in found:
+        taken, best = [], {}
+        for score, _, _, first, last, name in sorted(passages):
+            if all(last <= a or first >= b for a, b in taken):
+                taken.append((first, last))
+                best.setdefault(name, {"licence": name, "dice": -score, "first_word": first, "last_word": last})
+        out.append([best[n] for n in sorted(best)])
+    return out
 
 
 def find_licences(docs: DataFrame, least: float = LEAST_DICE, texts: dict[str, tuple[str, ...]] = TEMPLATES, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The licences named or quoted in every document: (key, licences), sorted by name.
 
-    Each has its best Dice coefficient and its first and last word. Texts are lower-cased
+    Each has its best Dice coefficient and its first and last word. A passage counts for
+    the licence that it matches best, not for close relatives. Texts are lower-cased
     and compared by words of letters and digits, so layout and punctuation do not matter.
     NULL, empty and unlicensed texts have an empty list. There is one row per input row,
     repeated rows included; other columns are dropped, whatever their names.

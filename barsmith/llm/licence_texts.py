@@ -1,5 +1,32 @@
 """Licence templates: short notices and, where a licence is short, its whole text."""
 
+
+def gnu(name: str, version: str) -> tuple[str, ...]:
+    """The notices of a GNU licence, for programs and for libraries."""
+    return (
+        f"This work is licensed under the GNU {name}, version {version}.",
+        *(f"""This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU
+        {name} as published by the Free Software Foundation, either version {version} of the License, or
+        (at your option) any later version.""" for work in ("program", "library")),
+    )
+
+
+def creative_commons(short: str, name: str, version: str, area: str) -> tuple[str, ...]:
+    return (
+        f"Licensed under CC {short} {version}.",
+        f"This work is licensed under a Creative Commons {name} {version} {area} License.",
+    )
+
+
+#: Close relatives are all listed, so that each text finds its own licence and not the next best.
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "MIT": (
         "Released under the MIT License.",
@@ -20,17 +47,12 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing
         permissions and limitations under the License.""",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or
-        (at your option) any later version.""",
-    ),
-    "GPL-2.0": (
-        """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation; either version 2 of the License, or
-        (at your option) any later version.""",
-    ),
+    "GPL-3.0": gnu("General Public License", "3"),
+    "GPL-2.0": gnu("General Public License", "2"),
+    "LGPL-3.0": gnu("Lesser General Public License", "3"),
+    "LGPL-2.1": gnu("Lesser General Public License", "2.1"),
+    "LGPL-2.0": gnu("Library General Public License", "2"),
+    "AGPL-3.0": gnu("Affero General Public License", "3"),
     "MPL-2.0": (
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
         MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
@@ -44,18 +66,20 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         that the following conditions are met: 1. Redistributions of source code must retain the above copyright
         notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must
         reproduce the above copyright notice, this list of conditions and the following disclaimer in the
-        documentation and/or other materials provided with the distribution.""",
-    ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE
+        COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS".""",
     ),
-    "CC-BY-SA-4.0": (
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "BSD-3-Clause": (
+        """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+        that the following conditions are met: 1. Redistributions of source code must retain the above copyright
+        notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must
+        reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+        documentation and/or other materials provided with the distribution. 3. Neither the name of the copyright
+        holder nor the names of its contributors may be used to endorse or promote products derived from this
+        software without specific prior written permission.""",
     ),
+    **{
+        f"CC-{short}-{version}": creative_commons(short, name, version, area)
+        for version, area in (("4.0", "International"), ("3.0", "Unported")) for short, name in CREATIVE_COMMONS.items()
+    },
 }
