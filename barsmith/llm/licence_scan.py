@@ -36,8 +36,11 @@ class Templates:
         self.width = len(self.words) + 1
         self.bigrams = [np.unique(a * self.width + b) for a, b in self.bigrams]
 
-    def passages(self, bigrams: np.ndarray, template: int, least: float) -> list[tuple[float, int, int]]:
-        """Passages that match a template: (coefficient, first, last bigram), the best from each first bigram."""
+    def passages(self, bigrams: np.ndarray, stops: np.ndarray, template: int, least: float) -> list[tuple[float, int, int]]:
+        """Passages that match a template: (coefficient, first, last bigram), the best from each first bigram.
+
+        ``stops`` has, for every bigram, where its document ends; no passage goes beyond.
+        """
         own = self.bigrams[template]
         size = len(own)
         hits = np.flatnonzero(np.isin(bigrams, own))
@@ -45,7 +48,7 @@ class Templates:
         if len(hits) < fewest:
             return []
         # Size bound: this many hits must lie within the longest passage that could match.
-        reach = hits + longest
+        reach = np.minimum(hits + longest, stops[hits])
         near = np.flatnonzero(hits[fewest - 1 :] < reach[: len(hits) - fewest + 1])
         found = []
         for i in near:
@@ -75,12 +78,12 @@ def scan(texts: list[bytes], templates: Templates, least: float) -> list[list[di
     starts = np.cumsum(sizes) - sizes
     if not (bigrams >= 0).any():
         return [[] for _ in texts]
+    stops = np.repeat(starts + sizes, sizes)
     found: list[list[tuple]] = [[] for _ in texts]
     for t, name in enumerate(templates.names):
-        for score, first, last in templates.passages(bigrams, t, least):
+        for score, first, last in templates.passages(bigrams, stops, t, least):
             doc = int(np.searchsorted(starts, first, side="right")) - 1
-            if last + 1 < starts[doc] + sizes[doc]:
-                found[doc].append((-score, first - last, t, first - int(starts[doc]), last + 1 - int(starts[doc]), name))
+            found[doc].append((-score, first - last, t, first - int(starts[doc]), last + 1 - int(starts[doc]), name))
     out = []
     for passages in found:
         taken, best = [], {}
