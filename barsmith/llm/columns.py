@@ -16,6 +16,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def without(docs: DataFrame, rejected: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``docs`` without the keys in ``rejected``; rows without a key stay."""
-    return docs.join(rejected.select(key).distinct(), key, "left_anti")
+def digest(*names: str) -> Column:
+    """One hash of several columns, which differs wherever any of them does; NULL equals NULL."""
+    values = [F.col(n).cast("string") for n in names]
+    return F.sha2(F.concat(*[F.coalesce(F.concat(F.length(v), F.lit(" "), v), F.lit("-")) for v in values]), 256)

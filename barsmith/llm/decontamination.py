@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from barsmith.llm.columns import without
 from barsmith.llm.tables import WORD, read, slices, utf8
 
 WINDOW = 13
@@ -196,9 +196,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, k
     Items that repeat are named once; an item without an id is named by an empty string.
     """
     spark = docs.sparkSession
-    kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    fields = "key {}, {}n_words long, hit array<int>, items array<string>, spans array<struct<start:int,end:int>>"
+    fields = "{}n_words long, hit array<int>, items array<string>, spans array<struct<start:int,end:int>>"
     passes = list(map(spark.sparkContext.broadcast, blocks(benchmark, window, item, text))) or [None]
 
     def scan(shared, first: bool, last: bool):
@@ -232,7 +231,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, k
 
     for i, shared in enumerate(passes):
         last = i == len(passes) - 1
-        rows = rows.mapInArrow(scan(shared, i == 0, last), fields.format(kind, "" if last else "text string, "))
+        found = StructType.fromDDL(fields.format("" if last else "text string, "))
+        rows = rows.mapInArrow(scan(shared, i == 0, last), StructType([rows.schema["key"], *found]))
     return rows.select(F.col("key").alias(key), "n_words", F.size("hit").cast("long").alias("n_hit"), "items", "spans")
 
 
@@ -251,5 +251,6 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the contaminated ones. Rows without a ``doc_id`` stay."""
-    return without(docs, contamination(find_passages(docs, benchmark)).where("contaminated"))
+    """``docs`` without the contaminated ones. Each row is carried through the search, so ids do not matter."""
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    return contamination(find_passages(rows, benchmark, key="doc")).where("NOT contaminated").select("doc.*")

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.columns import without
+from barsmith.llm.columns import digest
 from barsmith.llm.components import components
 from barsmith.llm.tables import read, slices, utf8
 from barsmith.sources.workspace import shared_dir
@@ -254,8 +254,15 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
-    """``docs`` without the documents whose group has one with a smaller ``doc_id``.
+    """One row of each group: the one with the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` stay, since no group can name them.
+    Rows without a ``doc_id`` come last in their group. Of rows that share the id, the
+    text's hash decides, and rows that are alike in both collapse to one.
     """
-    return without(docs, near_duplicate_groups(docs, shingle_words, most_bits).where("component_id < doc_id"))
+    content = digest("doc_id", "text").alias("content")
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), content).alias("place")
+    groups = near_duplicate_groups(docs.select(place, "text"), shingle_words, most_bits, key="place")
+    first = groups.where("place = component_id").select("place.content").distinct()
+    # Copies collapse before the shuffle, so a text that comes very often does not fill one task.
+    rows = docs.select(F.struct("*").alias("doc"), content).dropDuplicates(["content"])
+    return rows.join(first, "content", "left_semi").select("doc.*")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.columns import WHITE, let
+from barsmith.llm.columns import WHITE, digest, let
 from barsmith.llm.tables import read
 from barsmith.sources.workspace import run_dir
 
@@ -141,6 +141,19 @@ def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", l
                  & (F.coalesce("word_distance", F.lit(0.0)) <= MOST_WORD_DISTANCE))
 
 
+def good_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` without the rows that the quality rules reject.
+
+    A verdict follows from text and language alone, so these find the rejected rows;
+    repeated and missing ids do not matter.
+    """
+    folder = run_dir(docs.sparkSession, "rejected")
+    content = digest("text", "lang").alias("content")
+    quality_verdicts(docs.select(content, "text", "lang"), key="content").where("NOT kept").select("content").distinct().write.parquet(folder)
+    rows = docs.select(F.struct("*").alias("doc"), content)
+    return rows.join(docs.sparkSession.read.parquet(folder), "content", "left_anti").select("doc.*")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and verdicts of all documents."""
     return quality_verdicts(read(spark, tables_dir, "documents"))

@@ -6,10 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.llm.columns import without
 from barsmith.llm.decontamination import without_contaminated
 from barsmith.llm.near_duplicates import first_of_each_group
-from barsmith.llm.quality import quality_verdicts
+from barsmith.llm.quality import good_documents
 from barsmith.llm.secret_scan import without_secrets
 from barsmith.llm.subwords import sample_pieces
 from barsmith.llm.tables import read
@@ -18,7 +17,7 @@ from barsmith.sources.workspace import run_dir
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return without(docs, quality_verdicts(docs).where("NOT kept"))
+    return good_documents(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
