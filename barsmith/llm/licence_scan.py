@@ -44,7 +44,8 @@ class Templates:
         own = self.bigrams[template]
         size = len(own)
         hits = np.flatnonzero(np.isin(bigrams, own))
-        fewest, longest = int(np.ceil(size * least / (2 - least))), int(size * (2 - least) / least)
+        # The tolerance keeps sizes that lie exactly on a bound; the coefficient is checked afterwards.
+        fewest, longest = int(np.ceil(size * least / (2 - least) - 1e-6)), int(size * (2 - least) / least + 1e-6)
         if len(hits) < fewest:
             return []
         # Size bound: this many hits must lie within the longest passage that could match.
