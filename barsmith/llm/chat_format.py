@@ -1,7 +1,7 @@
 """Chat formatting with any template, and where each turn stands in the output.
 
 A template is a function from a list of (role, text) turns to one string; nothing else is
-known about it. It renders ever longer beginnings of a conversation, and what each turn
+known about it, unless it is declared to render each turn apart. It renders ever longer beginnings of a conversation, and what each turn
 adds to the output before it is that turn's piece. A template that also changes earlier
 output, as some do to drop old reasoning, is told by what it takes back.
 """
@@ -19,8 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Turn = tuple[str, str]
-#: Turns rendered together before the beginning is dropped, which bounds memory and time.
-WINDOW = 16
 #: Stands for a turn's text when its place is looked for: a private-use character.
 PLACEHOLDER = "\ue000"
 CONTROL = re.compile(r"(\\*)(</?turn)")
@@ -38,6 +36,13 @@ def unescape(text: str) -> str:
     return CONTROL.sub(lambda m: "\\" * (len(m[1]) // 2) + m[2], text)
 
 
+def renders_apart(template: Callable[[list[Turn]], str]) -> Callable[[list[Turn]], str]:
+    """Declares that a template's output is that of each turn alone, one after the other."""
+    template.renders_apart = True
+    return template
+
+
+@renders_apart
 def marked_turns(turns: list[Turn]) -> str:
     """The library's own template: each turn between marks that no text can imitate."""
     return "".join(f"<turn {quote(role)}>\n{escape(text)}\n</turn>\n" for role, text in turns)
@@ -54,6 +59,7 @@ class Renderer:
 
     def __init__(self, template: Callable[[list[Turn]], str]):
         self.template, self.turns, self.before = template, [], template([])
+        self.apart = getattr(template, "renders_apart", False)
 
     def add(self, turn: Turn) -> tuple[str, int, int | None, int | None]:
         self.turns.append(turn)
@@ -64,16 +70,10 @@ class Renderer:
         start = place.rfind(PLACEHOLDER)
         end = len(piece) - (len(place) - start - 1)
         self.before = out
-        if len(self.turns) >= WINDOW:
-            self.shorten(piece)
+        if self.apart:
+            self.turns, self.before = [], ""
         return (piece, taken_back, start, end) if start >= 0 and not taken_back else (piece, taken_back, None, None)
 
-    def shorten(self, piece: str) -> None:
-        """Go on from the last two turns, if the template renders the last one alike after these."""
-        short = self.template(self.turns[-2:])
-        if short == self.template(self.turns[-2:-1]) + piece:
-            self.turns, self.before = self.turns[-2:], short
-
 
 def format_turns(conversations: DataFrame, template: Callable[[list[Turn]], str] = marked_turns, trained: str = "assistant") -> DataFrame:
     """One row for each turn, in order: (conv_id, piece, taken_back, loss_start, loss_end).
@@ -85,8 +85,10 @@ def format_turns(conversations: DataFrame, template: Callable[[list[Turn]], str]
     rows have a fixed order, and a NULL turn comes first. NULL texts and roles are empty;
     rows without a ``conv_id`` form one conversation.
 
-    Rows stream through the tasks, so a very long conversation needs no more memory than
-    a short one. A partition holds whole conversations, sorted.
+    Rows stream through the tasks. With a template that ``renders_apart``, a very long
+    conversation needs no more memory than a short one. Any other template may change any
+    earlier turn, so it renders the whole conversation again for every turn. A partition
+    holds whole conversations, sorted.
     """
     rows = (
         conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
