@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.functions.numeric import nan_to_null
 from barsmith.functions.time import Session, local_wall_time, seconds_of_day, to_seconds
+from barsmith.sources.schemas import PRICE_COLUMNS
 
 BAR_KEY = ("symbol", "ts")
 #: The version of a bar that counts has the highest volume, then the highest close, and so on.
@@ -28,6 +30,11 @@ def best_version(df: DataFrame, keys: list[str], order: list[str], carry: list[s
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order + carry])
 
 
+def clean_prices(bars: DataFrame) -> DataFrame:
+    """NaN prices to NULL, so NaN ranks with NULL below every number."""
+    return bars.select(*[nan_to_null(F.col(c)).alias(c) if c in PRICE_COLUMNS else F.col(c) for c in bars.columns])
+
+
 def typed_bars(stored: DataFrame) -> DataFrame:
     """Stored rows to bar columns: lower-case names, ``ts`` for the bar time, typed."""
     return stored.select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.time import Session, local_wall_time, utc_date
 from barsmith.operators import series
+from barsmith.operators.bars import clean_prices
 from barsmith.operators.gaps import prev_bar_close, reversion_gap, significant_gaps
 
 MONTH_KEY = ["symbol", "month"]
@@ -40,7 +41,9 @@ def first_at_most(values: np.ndarray, starts: np.ndarray, limits: np.ndarray) ->
 
 
 def _closing_bars(gaps: pd.DataFrame, bars: pd.DataFrame) -> pd.DataFrame:
-    """``fill_ts`` of gaps that close within the month of ``bars``."""
+    """``fill_ts`` of gaps that close within the month of ``bars``; no rows for a month without such gaps."""
+    if gaps.empty:
+        return gaps[["symbol", "ts"]].assign(fill_ts=gaps["ts"])
     bars = bars.sort_values("ts")
     times = bars["ts"].to_numpy()
     starts = np.searchsorted(times, gaps["ts"].to_numpy())
@@ -58,8 +61,10 @@ def gap_fill_time(bars: DataFrame, min_abs_pct: float = 0.5, session: Session =
 
     The gap bar itself counts, and so does any later day. A gap up closes at a low at or
     below the previous close, a gap down at a high at or above it. Gaps never closed keep
-    NULL times. ``gap_pct`` is rounded and positive when the bar opened lower.
+    NULL times. ``gap_pct`` is rounded and positive when the bar opened lower. NaN prices
+    count as missing: no gap closes there.
     """
+    bars = clean_prices(bars)
     priced = prev_bar_close(series.pruned(bars, "symbol", "ts", "open", "high", "low", "close"))
     by_month = priced.withColumn("month", F.trunc(utc_date(F.col("ts")), "month"))
     onward = Window.partitionBy(*MONTH_KEY).orderBy(F.col("ts").desc()).rowsBetween(Window.unboundedPreceding, 0)
@@ -91,8 +96,7 @@ def gap_fill_time(bars: DataFrame, min_abs_pct: float = 0.5, session: Session =
     found = (
         placed.filter(F.col("month").isNotNull()).groupBy(*MONTH_KEY)
         .cogroup(plain.groupBy(*MONTH_KEY))
-        .applyInPandas(lambda g, b: _closing_bars(g, b) if len(g) else g.reindex(columns=["symbol", "ts", "fill_ts"]),
-                       "symbol string, ts timestamp, fill_ts timestamp")
+        .applyInPandas(_closing_bars, "symbol string, ts timestamp, fill_ts timestamp")
     )
     minutes = (F.unix_micros("fill_ts") - F.unix_micros("ts")) / F.lit(60_000_000)
     same_day = F.to_date(local_wall_time(F.col("fill_ts"), session.tz)) == F.to_date(local_wall_time(F.col("ts"), session.tz))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.numeric import nan_to_null, pct
-from barsmith.operators.bars import best_version
+from barsmith.operators.bars import best_version, clean_prices
 from barsmith.sources.schemas import PRICE_COLUMNS
 
 LANDED_KEY = ["symbol", "datetime"]
@@ -81,11 +81,6 @@ def conform_feed(df: DataFrame, now: dt.datetime | Column | None = None) -> Data
     return stamp_load_time(keep_bar_columns(normalize_columns(df)), now)
 
 
-def clean_prices(landed: DataFrame) -> DataFrame:
-    """NaN prices to NULL, so NaN ranks with NULL below every number."""
-    return landed.select(*[nan_to_null(F.col(c)).alias(c) if c in PRICE_COLUMNS else F.col(c) for c in landed.columns])
-
-
 # --- marks and selection -------------------------------------------------
 
 

@@ -82,6 +82,18 @@ def test_fill_time_equals_a_plain_search(spark):
         assert r["filled_same_day"] or took != 0
 
 
+def test_fill_time_of_quiet_months_and_missing_prices(spark):
+    rows = [("2026-01-30 20:00", 100, 100, 100, 100, 5), ("2026-01-30 20:05", 104, 104, 103, 104, 5),
+            ("2026-02-02 20:00", 104, 104, 103, 104, 5),  # all of February has no gap
+            ("2026-03-02 20:00", 104, 104, 99, 104, 5),
+            ("2026-03-03 20:00", 90, float("nan"), 90, 90, 5)]  # a gap down whose bar has no high
+    got = gap_fill_time(canonical_bars(stored_frame(spark, rows))).orderBy("ts").collect()
+    assert [(r["ts"], r["fill_ts"]) for r in got] == [
+        (naive("2026-01-30 20:05"), naive("2026-03-02 20:00")), (naive("2026-03-03 20:00"), None)]
+    calm = canonical_bars(stored_frame(spark, rows[2:3]))
+    assert gap_fill_time(calm).count() == 0
+
+
 def test_coverage_counts_trading_dates_after_the_last_bar(spark):
     def item(symbol, active=True):
         return tuple({"symbol": symbol, "active": active}.get(f.name) for f in WATCHLIST.fields)
