@@ -112,14 +112,15 @@ def failure_counts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 
 
 #: What each filter does at each step of every order, from the counts per failed combination.
-#: ``walk`` holds each mask once per prefix of filters; ``earlier`` and ``applied`` are the
-#: bits of the filters before and after the step.
+#: ``walk`` extends prefixes of filters by each unused one, for every combination ``mask``;
+#: ``earlier`` and ``applied`` are the bits of the filters before and after the step.
 FILTER_ORDERS_SQL = """
 WITH RECURSIVE walk(mask, prefix, bit, earlier, applied) AS (
-    SELECT mask, '', 0, 0, 0 FROM (SELECT DISTINCT mask FROM {cells})
+    SELECT explode(sequence(0, shiftleft(1, length(:filters)) - 1)), '', 0, 0, 0
     UNION ALL
-    SELECT mask, concat(prefix, letter), filters.bit, applied, applied | filters.bit
-    FROM walk JOIN {filters} filters ON applied & filters.bit = 0
+    SELECT mask, concat(prefix, letter), shiftleft(1, place), applied, applied | shiftleft(1, place)
+    FROM walk LATERAL VIEW posexplode(split(:filters, '')) unused AS place, letter
+    WHERE applied & shiftleft(1, place) = 0
 ),
 steps AS (
     SELECT
@@ -138,7 +139,7 @@ steps AS (
 orders AS (
     SELECT part, prefix AS filter_order, step, left(prefix, step) AS prefix
     FROM steps LATERAL VIEW explode(sequence(1, length(prefix))) AS step
-    WHERE length(prefix) = (SELECT count(*) FROM {filters})
+    WHERE length(prefix) = length(:filters)
 )
 SELECT
     part, filter_order, step, kept, removed, redundant, unique_fails, good_lost, toxic_lost,
@@ -156,10 +157,9 @@ def audit_filters(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     length are read whole. Tables without documents give no rows; other columns are ignored.
     """
     spark = docs.sparkSession
-    filters = spark.createDataFrame([(letter, 1 << i) for i, letter in enumerate(FILTERS)], "letter string, bit int")
     shared_dir(spark)
     cells = failure_counts(docs, labels, key, text, part).filter("docs > 0").checkpoint()
-    return spark.sql(FILTER_ORDERS_SQL, cells=cells, filters=filters)
+    return spark.sql(FILTER_ORDERS_SQL, {"filters": "".join(FILTERS)}, cells=cells)
 
 
 def document_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
