@@ -12,7 +12,9 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -23,27 +25,34 @@ from tokenizers import Tokenizer
 
 from barsmith.llm.packing_plan import Run, plan
 from barsmith.llm.tables import read, slices
-from barsmith.llm.token_counts import FAST_PRE_TOKENS, ODD_NUMBERS, PRE_TOKENS
+from barsmith.llm.token_counts import FAST_PRE_TOKENS, ODD_NUMBERS, PRE_TOKENS, byte_symbols
 from barsmith.sources.workspace import run_dir
 
 SEQUENCE_TOKENS = 2048
 #: The id that ends every document.
 END_ID = 0
 #: Pre-tokens whose ids a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 #: Characters from which on a text is split while it is encoded, not before.
 LONG_TEXT = 1_000_000
 
 
 class PieceIds(dict):
-    """Pre-tokens with their ids, as little-endian 32-bit integers; the tokenizer is asked once for each."""
+    """Pre-tokens with their ids, as little-endian 32-bit integers; the tokenizer's model is asked once for each."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer: Tokenizer, special: list[str]):
+        self.model = tokenizer.model
+        #: The model reads each byte as the character that stands for it, here by its Latin-1 code.
+        self.stands_for = dict(enumerate(byte_symbols()))
+        self.special = {word: pack("<I", tokenizer.token_to_id(word)) for word in special}
+        self.update(self.special)
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = found = np.array(ids, "<u4").tobytes()
+        if len(self) > REMEMBERED:
+            self.clear()
+            self.update(self.special)
+        tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.stands_for))
+        self[word] = found = pack(f"<{len(tokens)}I", *[t.id for t in tokens])
         return found
 
 
@@ -54,8 +63,8 @@ class Encoder:
         parts = json.loads(spec)
         if parts["normalizer"] or parts["pre_tokenizer"]["type"] != "ByteLevel" or parts["pre_tokenizer"]["add_prefix_space"]:
             raise ValueError("not a plain byte-level BPE tokenizer")
-        self.known = PieceIds(Tokenizer.from_str(spec))
         special = sorted((t["content"] for t in parts["added_tokens"]), key=len, reverse=True)
+        self.known = PieceIds(Tokenizer.from_str(spec), special)
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 
     def pre_tokens(self, text: str) -> Iterable[str]:
@@ -63,13 +72,17 @@ class Encoder:
         return split.findall(text) if len(text) < LONG_TEXT else (m.group() for m in split.finditer(text))
 
     def __call__(self, text: str) -> bytes:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         parts = self.special.split(text) if self.special else [text]
         words = chain.from_iterable([part] if i % 2 else self.pre_tokens(part) for i, part in enumerate(parts))
         return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def encoder(spec: str) -> Encoder:
+    """The encoder of this worker, which keeps what it knows from task to task."""
+    return Encoder(spec)
+
+
 def cut(tokens: int, size: int) -> list[int]:
     """Where the pieces of a document start and end: all hold ``size`` tokens, but the first may hold fewer."""
     return [0, *range(tokens % size or size, tokens + 1, size)]
@@ -82,7 +95,7 @@ def tokenized_pieces(docs: DataFrame, spec: str, size: int, end_id: int, key: st
     end = np.array([end_id], "<u4").tobytes()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task = Encoder(spec_of.value), TaskContext.get().partitionId()
+        encode, task = encoder(spec_of.value), TaskContext.get().partitionId()
         seen = [0] * (size + 1)
         for batch in slices(batches):
             owner, piece, start, length, ids, nth = [], [], [], [], [], []
