@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.numeric import nan_to_null, pct
 from barsmith.operators.bars import best_version, clean_prices
 from barsmith.sources.schemas import PRICE_COLUMNS
+from barsmith.sources.store import high_water_marks
 
 LANDED_KEY = ["symbol", "datetime"]
 VERSION_ORDER = ["volume", "close", "high", "low", "open"]
@@ -84,11 +85,6 @@ def conform_feed(df: DataFrame, now: dt.datetime | Column | None = None) -> Data
 # --- marks and selection -------------------------------------------------
 
 
-def high_water_marks(stored: DataFrame) -> DataFrame:
-    """``hwm`` per symbol: its latest stored bar time. No rows means every symbol is a first load."""
-    return stored.groupBy("symbol").agg(F.max("DATETIME").alias("hwm"))
-
-
 def with_marks(landed: DataFrame, marks: DataFrame) -> DataFrame:
     """Attach each landed row's symbol mark (NULL for a first load).
 
@@ -153,12 +149,12 @@ def to_stored_names(bars: DataFrame) -> DataFrame:
     )
 
 
-def ingest_batch(landed: DataFrame, stored: DataFrame, now: dt.datetime | Column | None = None) -> DataFrame:
+def ingest_batch(landed: DataFrame, marks: DataFrame, now: dt.datetime | Column | None = None) -> DataFrame:
     """The rows an ingest run appends: new bars only, one version per key, stored names, one load time.
 
     ``dividends``, ``stock_splits``, ``batch_id`` and ``fetched_at`` are not stored.
     """
-    fresh = new_bars_only(landed.select("symbol", "datetime", *PRICE_COLUMNS, "volume"), high_water_marks(stored))
+    fresh = new_bars_only(landed.select("symbol", "datetime", *PRICE_COLUMNS, "volume"), marks)
     return stamp_load_time(to_stored_names(pick_versions(fresh)), now)
 
 

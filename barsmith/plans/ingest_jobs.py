@@ -29,7 +29,7 @@ def ingest_into_store(spark: SparkSession, landed: DataFrame, store: BarStore,
     New bars are those strictly after each symbol's mark, one version per key.
     Running it again over the same input appends nothing.
     """
-    run = store.append(ingest.ingest_batch(landed, store.read(spark), now))
+    run = store.append(ingest.ingest_batch(landed, store.marks(spark), now))
     return store.read_run(spark, run).select(*APPENDED.fieldNames())
 
 

@@ -53,6 +53,9 @@ STORED = StructType(
 # What an ingest run appends to the stored table.
 APPENDED = StructType([f for f in STORED.fields if f.name != "EXTRACTED_AT"])
 
+# The latest stored bar time of each symbol.
+MARKS = StructType([StructField("symbol", StringType()), StructField("hwm", TimestampType())])
+
 WATCHLIST = StructType(
     [
         StructField("symbol", StringType()),

@@ -30,9 +30,60 @@ def write_marker(spark: SparkSession, path: str) -> None:
     fs.create(where, True).close()
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace all rows of a Parquet table; its schema is that of ``df``."""
-    df.write.mode("overwrite").parquet(path)
+def read_small(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    where, fs = hadoop_path(spark, path)
+    stream = fs.open(where)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_small(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file. It appears under its name only once it is complete."""
+    folder, _, name = path.rpartition("/")
+    where, fs = hadoop_path(spark, path)
+    part, _ = hadoop_path(spark, f"{folder}_incomplete/{name}")
+    stream = fs.create(part, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    fs.mkdirs(where.getParent())
+    if not fs.rename(part, where):
+        raise OSError(f"cannot create {path}")
+
+
+#: An overwritten table alternates between two folders, so the version before is still there for its readers.
+SLOTS = ("even", "odd")
+
+
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder with the latest complete version of an overwritten table; none before the first."""
+    done = list_names(spark, f"{path}/_versions")
+    return f"{path}/{SLOTS[int(done[-1]) % 2]}" if done else None
+
+
+def overwrite_table(df: DataFrame, path: str) -> str:
+    """Replace all rows of a Parquet table, whose schema is then that of ``df``; returns the new version's folder.
+
+    The rows may come from the table itself. They are written beside the current version,
+    and the table switches to them once they are complete. A job that stops before leaves
+    the old version readable, and running it again starts over.
+    """
+    spark = df.sparkSession
+    version = len(list_names(spark, f"{path}/_versions"))
+    folder = f"{path}/{SLOTS[version % 2]}"
+    df.write.mode("overwrite").parquet(folder)
+    write_marker(spark, f"{path}/_versions/{version:08d}")
+    return folder
+
+
+def read_overwritten(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete version of a table written by :func:`overwrite_table`."""
+    folder = current_folder(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no complete version of a table in {path}")
+    return spark.read.parquet(folder)
 
 
 def publish(df: DataFrame, root: str, name: str) -> DataFrame:
@@ -42,9 +93,7 @@ def publish(df: DataFrame, root: str, name: str) -> DataFrame:
     named ``name`` so it can be queried with SQL.
     """
     spark = df.sparkSession
-    path = f"{root.rstrip('/')}/{name}"
-    overwrite_table(df, path)
-    out = spark.read.schema(df.schema).parquet(path)
+    out = spark.read.schema(df.schema).parquet(overwrite_table(df, f"{root.rstrip('/')}/{name}"))
     out.createOrReplaceTempView(name)
     return out
 

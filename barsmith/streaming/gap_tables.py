@@ -13,12 +13,14 @@ always equal a batch rebuild over all stored bars.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barsmith.functions.time import utc_date
 from barsmith.operators import daily, signals
 from barsmith.operators.bars import canonical_bars, localize
 from barsmith.sources.schemas import DAILY, GOLD, SIGNALS
@@ -37,6 +39,11 @@ def symbol_bucket(symbol: Column) -> Column:
     return F.pmod(F.hash(symbol), F.lit(BUCKETS))
 
 
+def first_day(appended: DataFrame) -> dt.date:
+    """A UTC day before which no bar belongs to a trading day of the ``appended`` rows."""
+    return appended.agg(F.min(utc_date(F.col("DATETIME")))).first()[0] - dt.timedelta(days=2)
+
+
 @dataclass(frozen=True)
 class GapTables:
     """Daily summary, gap table and latest signals under ``root``."""
@@ -89,9 +96,7 @@ class GapTables:
             .distinct()
         )
         buckets = keys.select(symbol_bucket(F.col("symbol")).alias(BUCKET)).distinct()
-        since = appended.select(F.min("DATETIME")).scalar() - F.make_dt_interval(days=F.lit(2))
-        recent = store.read(spark, since).filter(F.col("DATETIME") >= since)
-        day_bars = localize(canonical_bars(recent)).join(keys, ["symbol", "trading_date"], "left_semi")
+        day_bars = localize(canonical_bars(store.read(spark, first_day(appended)))).join(keys, ["symbol", "trading_date"], "left_semi")
         fresh = daily.daily_session_summary(day_bars)
         kept = (
             self.read(spark, "daily_session_summary")

@@ -34,7 +34,7 @@ from barsmith.streaming.gap_tables import GapTables
 from barsmith.streaming.trade_table import TradeTable
 
 
-def fetch_marks(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def fetch_marks(batch: DataFrame, marks: DataFrame) -> DataFrame:
     """``_mark`` per fetch (batch_id): the symbol's mark as seen by that fetch."""
     fetches = batch.groupBy("batch_id").agg(
         F.min("symbol").alias("symbol"),
@@ -43,13 +43,12 @@ def fetch_marks(batch: DataFrame, stored: DataFrame) -> DataFrame:
     )
     earlier = Window.partitionBy("symbol").orderBy("fetched_at", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
     prior = fetches.withColumn("_prior", F.max("_max_dt").over(earlier))
-    marks = ingest.high_water_marks(stored)
     return prior.join(marks, "symbol", "left").select("batch_id", F.greatest("hwm", "_prior").alias("_mark"))
 
 
-def ingest_fetches(batch: DataFrame, stored: DataFrame, now: dt.datetime | Column | None = None) -> DataFrame:
-    """Rows to append for a set of fetches applied in (fetched_at, batch_id) order."""
-    marked = batch.join(fetch_marks(batch, stored), "batch_id")
+def ingest_fetches(batch: DataFrame, marks: DataFrame, now: dt.datetime | Column | None = None) -> DataFrame:
+    """Rows to append for a set of fetches applied in (fetched_at, batch_id) order; ``marks`` are the stored ones."""
+    marked = batch.join(fetch_marks(batch, marks), "batch_id")
     fresh = marked.filter(F.col("_mark").isNull() | (F.col("datetime") > F.col("_mark")))
     picked = ingest.pick_versions(fresh.select("symbol", "datetime", *PRICE_COLUMNS, "volume"))
     return ingest.stamp_load_time(ingest.to_stored_names(picked), now)
@@ -89,7 +88,7 @@ def stream_ingest(
         query = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
         run = f"{query}-{epoch_id:08d}"
         if not store.committed(spark, run):
-            store.append(ingest_fetches(batch, store.read(spark), now), run)
+            store.append(ingest_fetches(batch, store.marks(spark), now), run)
         if on_batch is not None:
             on_batch(store.read_run(spark, run).select(*APPENDED.fieldNames()), epoch_id)
 
@@ -102,11 +101,12 @@ def stream_ingest(
 def signal_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The signal that each past fetch would have led to, and whether it was about the day of the fetch."""
     landed, stored = read_landed(spark, tables_dir), read_stored(spark, tables_dir)
+    marks = ingest.high_water_marks(stored)
     fetches = landed.groupBy("batch_id").agg(
         F.min("symbol").alias("symbol"), F.min("fetched_at").alias("fetched_at"), F.max("datetime").alias("_last")
     )
-    reached = fetches.join(fetch_marks(landed, stored), "batch_id").withColumn("reached", F.greatest("_mark", "_last"))
-    bars = canonical_bars(stored.unionByName(ingest_fetches(landed, stored), allowMissingColumns=True))
+    reached = fetches.join(fetch_marks(landed, marks), "batch_id").withColumn("reached", F.greatest("_mark", "_last"))
+    bars = canonical_bars(stored.unionByName(ingest_fetches(landed, marks), allowMissingColumns=True))
     return replay.signal_replay(reached, bars).select(
         "batch_id", "symbol", "fetched_at", "trading_date", "gap_value", "gap_percentage", "signal", "is_current"
     )

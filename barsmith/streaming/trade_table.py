@@ -12,6 +12,7 @@ from barsmith.operators.bars import canonical_bars, localize
 from barsmith.sources.schemas import TRADES
 from barsmith.sources.sinks import path_exists, write_marker
 from barsmith.sources.store import BarStore
+from barsmith.streaming.gap_tables import first_day
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,5 @@ class TradeTable:
         first = days.agg(F.min("trading_date")).first()[0]
         if first is None:
             return
-        since = appended.select(F.min("DATETIME")).scalar() - F.make_dt_interval(days=F.lit(2))
-        bars = canonical_bars(store.read(spark, since).filter(F.col("DATETIME") >= since))
+        bars = canonical_bars(store.read(spark, first_day(appended)))
         self._write(bars, gold.filter(F.col("trading_date") >= F.lit(first)), "dynamic")

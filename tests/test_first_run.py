@@ -13,7 +13,7 @@ from barsmith.plans.ingest_jobs import migrate_stored_bars
 from barsmith.plans.pipeline import first_run, first_window
 from barsmith.sources.named_tables import create_namespace, drop_table, reload_table
 from barsmith.sources.schemas import WATCHLIST
-from barsmith.sources.store import BarStore
+from barsmith.sources.store import BarStore, high_water_marks
 from barsmith.streaming.ingest_stream import ingest_fetches, signal_replay, stream_trade_exits
 from tests.conftest import data_root
 from tests.landed_fixture import landed_rows
@@ -66,7 +66,7 @@ def test_a_table_can_be_reloaded_from_itself(spark, scratch):
 
 def test_replay_ends_with_todays_scan(spark, tables):
     landed, stored = read_landed(spark, tables), read_stored(spark, tables)
-    bars = canonical_bars(stored.unionByName(ingest_fetches(landed, stored), allowMissingColumns=True))
+    bars = canonical_bars(stored.unionByName(ingest_fetches(landed, high_water_marks(stored)), allowMissingColumns=True))
     scan = {r["symbol"]: (r["trading_date"], r["signal"]) for r in signals.scan_signals(gold_gap_signals(bars)).collect()}
     last = signal_replay(spark, tables).groupBy("symbol").agg(
         F.max_by(F.struct("trading_date", "signal"), F.struct("fetched_at", "batch_id")).alias("s"))
@@ -76,7 +76,7 @@ def test_replay_ends_with_todays_scan(spark, tables):
 
 def test_streamed_trades_equal_a_backtest(spark, tables, scratch):
     landed, stored = read_landed(spark, tables), read_stored(spark, tables)
-    bars = canonical_bars(stored.unionByName(ingest_fetches(landed, stored), allowMissingColumns=True))
+    bars = canonical_bars(stored.unionByName(ingest_fetches(landed, high_water_marks(stored)), allowMissingColumns=True))
     batch = trades.gap_trades(bars, gold_gap_signals(bars)).select(*trades.TRADE_COLUMNS)
     expected = sorted(map(str, batch.collect()))
     assert expected and sorted(map(str, stream_trade_exits(spark, tables, scratch).collect())) == expected

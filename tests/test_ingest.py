@@ -158,7 +158,7 @@ def test_stopped_runs_are_invisible_and_a_rerun_completes(spark, scratch, scheme
     ingest_into_store(spark, landed_rows(spark, BATCH_1), store, RUN)
     before = sorted(map(tuple, store.read(spark).collect()))
     # A run that stopped after some of its files and before its commit record.
-    late = ingest.ingest_batch(landed_rows(spark, BATCH_2), store.read(spark), RUN)
+    late = ingest.ingest_batch(landed_rows(spark, BATCH_2), store.marks(spark), RUN)
     for_writing(late).write.partitionBy("bar_date").parquet(f"{store.path}/run=append-00000001")
     assert sorted(map(tuple, store.read(spark).collect())) == before
     assert ingest_into_store(spark, landed_rows(spark, BATCH_2), store, RUN).count() == 1
