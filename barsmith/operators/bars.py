@@ -60,6 +60,29 @@ def canonical_bars(stored: DataFrame) -> DataFrame:
     )
 
 
+def latest_bars(stored: DataFrame) -> DataFrame:
+    """The most recent bar of each symbol, in its best version.
+
+    The time and the version are picked by one maximum, which tasks form before the
+    shuffle: at most one row per symbol leaves each of them.
+    """
+    return best_version(typed_bars(stored), ["symbol"], ["ts", *VERSION_ORDER]).select(
+        "symbol", "ts", "open", "high", "low", "close", "volume"
+    )
+
+
+def newest_bars(stored: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` most recent bars of all symbols, newest first, then by symbol.
+
+    The ``limit`` latest bar times hold that many bars at least. They are found first, from
+    one column, and only rows from the earliest of them on are read whole.
+    """
+    times = stored.select("DATETIME").distinct().orderBy(F.col("DATETIME").desc_nulls_last()).limit(limit)
+    since = times.agg(F.min(F.unix_micros("DATETIME"))).first()[0]
+    recent = stored if since is None else stored.filter(F.col("DATETIME") >= F.timestamp_micros(F.lit(since)))
+    return canonical_bars(recent).orderBy(F.col("ts").desc(), "symbol").limit(limit)
+
+
 def localize(bars: DataFrame, session: Session = Session()) -> DataFrame:
     """Add ``local_time`` (exchange wall clock, no zone), ``trading_date`` and ``tod``.
 

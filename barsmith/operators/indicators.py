@@ -9,7 +9,6 @@ spread over many tasks.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,12 +59,6 @@ def cumulative_volume(bars: DataFrame, date_col: Column | None = None, name: str
     return bars.withColumn("_day", day).withColumn(name, F.sum("volume").over(w)).drop("_day")
 
 
-def running_last(window=None) -> Column:
-    """Last close in an expanding frame: the bar's own close."""
-    w = window if window is not None else by_bar()
-    return F.last("close").over(w.rowsBetween(Window.unboundedPreceding, 0))
-
-
 def silver_indicators(bars: DataFrame, n: int = 20) -> DataFrame:
     """The indicator table: 20-bar SMA, volume MA, VWAP, UTC-daily running volume, ``ema_20``.
 
@@ -147,6 +140,41 @@ def long_rolling(bars: DataFrame, n: int = 1560) -> DataFrame:
 
 # Width of the chunks the exponential average is scanned in, in microseconds.
 EMA_CHUNK_MICROS = 3600 * 1_000_000
+# Steps that are composed at once, and levels of such groups: enough for two million hours.
+EMA_GROUP, EMA_LEVELS = 128, 3
+
+
+def _carry(steps: DataFrame, first: DataFrame, levels: int) -> DataFrame:
+    """The value that each step starts from: (symbol, unit, start).
+
+    A step turns a value ``v`` into ``keep * v + add``, and steps in a row make one step of
+    the same form. So groups of steps are composed, the starts of the groups are found in
+    the same way, and each step then starts from what its group's earlier steps make of that.
+    """
+    top = levels == 1
+    group = F.lit(0).cast("long") if top else F.floor(F.col("unit") / F.lit(EMA_GROUP))
+    none = F.array().cast("array<struct<unit:bigint,keep:double,add:double>>")
+    start = F.struct(F.lit(1.0).alias("keep"), F.lit(0.0).alias("add"), none.alias("before"))
+
+    def follow(done: Column, step: Column) -> Column:
+        here = F.struct(step["unit"].alias("unit"), done["keep"].alias("keep"), done["add"].alias("add"))
+        return F.struct(
+            (done["keep"] * step["keep"]).alias("keep"),
+            (step["keep"] * done["add"] + step["add"]).alias("add"),
+            F.concat(done["before"], F.array(here)).alias("before"),
+        )
+
+    in_order = F.array_sort(F.collect_list(F.struct("unit", "keep", "add")))
+    groups = steps.groupBy("symbol", group.alias("group")).agg(in_order.alias("steps")).select(
+        "symbol", "group", F.aggregate("steps", start, follow).alias("all")
+    )
+    if top:
+        starts = groups.join(first, "symbol")
+    else:
+        whole = groups.select("symbol", F.col("group").alias("unit"), "all.keep", "all.add")
+        starts = groups.join(_carry(whole, first, levels - 1).withColumnRenamed("unit", "group"), ["symbol", "group"])
+    each = starts.select("symbol", "start", F.explode("all.before").alias("b"))
+    return each.select("symbol", "b.unit", (F.col("b.keep") * F.col("start") + F.col("b.add")).alias("start"))
 
 
 def ema(bars: DataFrame, span: int = 20, value: str = "close", name: str = "ema_20") -> DataFrame:
@@ -156,19 +184,17 @@ def ema(bars: DataFrame, span: int = 20, value: str = "close", name: str = "ema_
     later bar gives ``a * value + (1 - a) * previous``, and a NULL value keeps
     the previous average. Bars before the first value get NULL.
 
-    The recurrence is linear, so it runs as a parallel scan in which no task
-    holds more than one symbol-hour of bars:
+    The recurrence is linear, so it runs as a tree-shaped scan in which no task
+    holds more than one symbol-hour of bars, or a group of 128 steps:
 
     1. within each (symbol, hour) chunk, with ``n`` the running count of values
        and ``k = 1 - a``, the chunk's own recurrence started from zero is
-       ``L = a * k^n * sum(k^-n_j * x_j)``, two running windows in the JVM
+       ``L = a * k^n * sum(k^-n_j * x_j)``, two running windows
        (``k^-n_j`` stays below 4 for twelve five-minute bars, so the sum is
        numerically stable);
-    2. per symbol, a pass over one row per chunk carries the average from chunk
-       to chunk (``carry' = k^n_end * carry + L_end``); this table is one row
-       per symbol-hour, about twelve times smaller than the bars;
-    3. each bar's average is ``k^n * carry + L``, where a symbol's first chunk
-       with values starts from its first value.
+    2. each chunk is one linear step, and the steps before it are composed group
+       by group; the very first value starts from itself;
+    3. each bar's average is ``k^n * start + L``.
     """
     alpha = 2.0 / (span + 1)
     keep = 1.0 - alpha
@@ -181,36 +207,18 @@ def ema(bars: DataFrame, span: int = 20, value: str = "close", name: str = "ema_
         .withColumn("_t", F.sum(F.pow(F.lit(keep), -F.col("_n")) * F.col("_x")).over(run))
         .withColumn("_L", F.coalesce(F.lit(alpha) * F.pow(F.lit(keep), F.col("_n")) * F.col("_t"), F.lit(0.0)))
     )
-    ends = step.groupBy("symbol", "_chunk").agg(
-        F.max_by("_L", "ts").alias("_L_end"),
-        F.max("_n").alias("_n_end"),
-        F.min_by("_x", F.when(F.col("_x").isNotNull(), F.col("ts"))).alias("_first"),
-    )
-
-    def carry_across_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk", kind="stable")
-        carry = float("nan")
-        starts, fresh = [], []
-        for local, n, first in zip(pdf["_L_end"], pdf["_n_end"], pdf["_first"]):
-            is_fresh = carry != carry
-            start = first if is_fresh and n > 0 else carry
-            starts.append(start)
-            fresh.append(is_fresh)
-            if start == start:
-                carry = keep ** int(n) * start + local
-        return pd.DataFrame(
-            {"symbol": pdf["symbol"].to_numpy(), "_chunk": pdf["_chunk"].to_numpy(), "_start": starts, "_fresh": fresh}
-        )
-
-    starts = ends.groupBy("symbol").applyInPandas(
-        carry_across_chunks, "symbol string, _chunk long, _start double, _fresh boolean"
-    )
-    start = F.nanvl(F.col("_start"), F.lit(None).cast("double"))
-    avg = (
-        F.when(start.isNull() | (F.col("_fresh") & (F.col("_n") == 0)), F.lit(None).cast("double"))
-        .otherwise(F.pow(F.lit(keep), F.col("_n")) * start + F.col("_L"))
+    valued = F.when(F.col("_x").isNotNull(), F.col("ts"))
+    chunks = step.groupBy("symbol", F.col("_chunk").alias("unit")).agg(
+        F.max_by("_L", "ts").alias("add"),
+        F.pow(F.lit(keep), F.max("_n")).alias("keep"),
+        F.min(valued).alias("_since"),
+        F.min_by("_x", valued).alias("_first"),
     )
-    return step.join(starts, ["symbol", "_chunk"], "left").select(*bars.columns, avg.alias(name))
+    first = chunks.groupBy("symbol").agg(F.min_by("_first", "_since").alias("start"), F.min("_since").alias("_since"))
+    starts = _carry(chunks.select("symbol", "unit", "keep", "add"), first.select("symbol", "start"), EMA_LEVELS)
+    placed = starts.join(first.select("symbol", "_since"), "symbol").withColumnRenamed("unit", "_chunk")
+    avg = F.when(F.col("ts") >= F.col("_since"), F.pow(F.lit(keep), F.col("_n")) * F.col("start") + F.col("_L"))
+    return step.join(placed, ["symbol", "_chunk"], "left").select(*[step[c] for c in bars.columns], avg.alias(name))
 
 
 def with_true_ema(silver: DataFrame, span: int = 20) -> DataFrame:

@@ -1,5 +1,5 @@
 """Physical plans have the shape that scales: no single-partition windows, no
-nested-loop or cartesian joins, Python only for the exponential average,
+nested-loop or cartesian joins, no Python,
 filters and column pruning reaching the Parquet scan."""
 
 import os
@@ -12,6 +12,7 @@ from tests.conftest import data_root
 JOBS = {
     "gold": daily_jobs.gold_table,
     "silver": bar_jobs.silver_table,
+    "true_ema": bar_jobs.true_ema,
     "long_rolling": bar_jobs.long_rolling,
     "gap_outcome_view": gap_jobs.gap_outcome_view,
     "gap_up_screen": signal_jobs.gap_up_screen,
@@ -36,9 +37,11 @@ def test_plan_shape(spark, name):
     assert "FlatMapGroupsInPandas" not in text
 
 
-def test_true_ema_is_the_only_python_step(spark):
-    text = plan(bar_jobs.true_ema(spark, os.path.join(data_root(), "sf0.001")))
-    assert "FlatMapGroupsInArrow" in text or "FlatMapGroupsInPandas" in text
+def test_recent_bars_need_little_of_the_history(spark):
+    tables = os.path.join(data_root(), "sf0.001")
+    latest = plan(bar_jobs.latest_bar_per_symbol(spark, tables))
+    assert "Window" not in latest and latest.count("Exchange hashpartitioning") == 1
+    assert "GreaterThanOrEqual(DATETIME" in plan(bar_jobs.newest_bars(spark, tables))
 
 
 def test_scan_prunes_columns(spark):
