@@ -58,6 +58,24 @@ def signal_history(gold: DataFrame, threshold: float = 1.0) -> DataFrame:
     )
 
 
+def proven_signals(history: DataFrame, target_pct: float = 70.0) -> DataFrame:
+    """LONG and SHORT signals whose symbol and direction had filled often enough on earlier days.
+
+    ``history`` is :func:`signal_history`. A direction's first signal has no past and is left out.
+    """
+    earlier = Window.partitionBy("symbol", "signal").orderBy("trading_date").rowsBetween(Window.unboundedPreceding, -1)
+    past = history.filter(F.col("signal") != NONE).select(
+        "symbol",
+        "trading_date",
+        "signal",
+        "gap_percentage",
+        F.count(F.lit(1)).over(earlier).alias("past_signals"),
+        F.count_if(F.col("gap_filled_flag") == 1).over(earlier).alias("past_filled"),
+    )
+    rate = F.try_divide(F.col("past_filled") * 100, F.col("past_signals")).cast("double")
+    return past.withColumn("past_fill_rate_pct", rate).filter(F.col("past_fill_rate_pct") >= target_pct)
+
+
 def gap_up_signals(gold: DataFrame, daily: DataFrame, lo: float = 2.0, hi: float = 5.0, vol_mult: float = 1.2) -> DataFrame:
     """Historical screen of gap-up days.
 

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.time import utc_date
-from barsmith.operators import ingest
+from barsmith.operators import coverage, ingest, splits
 from barsmith.operators.bars import canonical_bars
-from barsmith.operators.coverage import watchlist_coverage as coverage
 from barsmith.sources.schemas import APPENDED
 from barsmith.sources.named_tables import create_namespace, reload_table
 from barsmith.sources.store import PARTITION, BarStore, conform_stored
+from barsmith.sources.text_feed import read_text_feed, set_aside
 from barsmith.sources.tables import read_landed, read_stored, read_watchlist, table_path
 from barsmith.sources.workspace import run_dir
 
@@ -33,6 +33,19 @@ def ingest_into_store(spark: SparkSession, landed: DataFrame, store: BarStore,
     return store.read_run(spark, run).select(*APPENDED.fieldNames())
 
 
+def ingest_text_feed(spark: SparkSession, path: str, store: BarStore, quarantine: str, run: str, fmt: str = "json",
+                     now: dt.datetime | Column | None = None) -> DataFrame:
+    """Ingest a feed of text files: new bars go to ``store``, unreadable lines to the ``quarantine`` table.
+
+    ``run`` names the delivery. Running it again adds nothing to either table. Returns one
+    row per line, as :func:`~barsmith.sources.text_feed.read_text_feed` does.
+    """
+    feed = read_text_feed(spark, path, fmt)
+    set_aside(feed, quarantine, run)
+    ingest_into_store(spark, feed.filter(F.col("reason").isNull()), store, now)
+    return feed
+
+
 def merge_into_store(spark: SparkSession, landed: DataFrame, store: BarStore, legacy: DataFrame | None = None,
                      now: dt.datetime | Column | None = None) -> None:
     """Upsert the vendor's latest version of each landed bar into ``store``.
@@ -103,7 +116,17 @@ def stored_bar_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def watchlist_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Followed symbols with their last fetch, last bar and missed trading dates."""
-    return coverage(read_watchlist(spark, tables_dir), read_landed(spark, tables_dir), read_stored(spark, tables_dir))
+    return coverage.watchlist_coverage(read_watchlist(spark, tables_dir), read_landed(spark, tables_dir), read_stored(spark, tables_dir))
+
+
+def backfill_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holes in the history of followed symbols, with the range to request for each."""
+    return coverage.backfill_plan(read_watchlist(spark, tables_dir), read_landed(spark, tables_dir), read_stored(spark, tables_dir))
+
+
+def split_adjusted_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All bars, landed and stored, in today's shares."""
+    return splits.split_adjusted_bars(read_landed(spark, tables_dir), read_stored(spark, tables_dir))
 
 
 def migrate_stored_bars(spark: SparkSession, tables_dir: str, namespace: str = "bars",

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.operators import daily, gaps, reports, signals, trades
+from barsmith.operators import daily, forecast, gaps, reports, settings, signals, trades
 from barsmith.operators.bars import localize
 from barsmith.operators.stats import approx_quantiles
 from barsmith.plans.context import read_stored, stored_bars, stored_series
 from barsmith.plans.daily_jobs import daily_features_per_bar
+from barsmith.sources.sinks import publish
+from barsmith.sources.workspace import run_dir
 
 
 def _gold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,3 +135,28 @@ def gap_trade_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def strategy_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Win rate and returns of the gap trades per signal, trend and position against the 20-day average."""
     return trades.performance_by_condition(_trades(spark, tables_dir))
+
+
+def high_probability_signals(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Signals whose symbol and direction had reached the 70% fill goal by then, published as a table."""
+    proven = signals.proven_signals(signals.signal_history(_gold(spark, tables_dir)))
+    return publish(proven, out_root or run_dir(spark, "signals"), "high_probability_signals")
+
+
+def _settled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return settings.trades_by_setting(stored_bars(spark, tables_dir), _gold(spark, tables_dir))
+
+
+def exit_rule_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What trades would have returned under each gap threshold and exit rule."""
+    return settings.exit_rule_sweep(_settled(spark, tables_dir))
+
+
+def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade each date with the threshold and exit rule that did best before it, and follow the capital."""
+    return settings.walk_forward(_settled(spark, tables_dir))
+
+
+def opening_reversion_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Before each open, how likely price returns to the previous close within 30 minutes."""
+    return forecast.reversion_forecast(forecast.opening_days(stored_bars(spark, tables_dir), _gold(spark, tables_dir)))
