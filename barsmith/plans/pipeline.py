@@ -1,10 +1,9 @@
-"""The scheduled daily run: ingest, rebuild indicators and gap table, emit signals.
+"""The scheduled daily run: ingest, update indicators and gap table, emit signals.
 
 Stages run in order and each starts only after the previous one has
 succeeded (an exception stops the run). Every stage is idempotent: ingest
-appends only bars after the marks, and the later stages rebuild their tables
-from the whole store, so rerunning after a stop adds no rows and republishes
-the same tables.
+appends only bars after the marks, and the tables take in what the store has
+gained since they were last updated, also by a run that was stopped.
 """
 
 from __future__ import annotations
@@ -15,11 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.operators import daily, indicators, signals
+from barsmith.operators import daily, indicators
 from barsmith.operators.bars import canonical_bars
 from barsmith.operators.coverage import followed, ticker
 from barsmith.operators.ingest import MICROS_PER_DAY
 from barsmith.plans.bar_jobs import SILVER_COLUMNS
+from barsmith.plans.daily_tables import DailyTables
 from barsmith.plans.ingest_jobs import ingest_into_store
 from barsmith.sources.sinks import publish
 from barsmith.sources.store import BarStore
@@ -53,11 +53,11 @@ def run_daily(spark: SparkSession, landed: DataFrame, watchlist: DataFrame, stor
     mine = landed.join(listed, "symbol", "left_semi")
     appended = ingest_into_store(spark, mine, store, now)
 
-    bars = canonical_bars(store.read(spark))
-    silver, gold = publish_tables(bars, out_root)
-    latest = signals.scan_signals(gold).join(listed, "symbol", "left_semi")
-    sig = publish(latest, out_root, "signals")
-    return RunResult(appended, silver, gold, sig)
+    tables = DailyTables(out_root)
+    tables.update(spark, store)
+    gold = tables.gaps.read(spark, "gold_gap_signals")
+    latest = tables.gaps.read(spark, "signals").join(listed, "symbol", "left_semi")
+    return RunResult(appended, tables.indicators(spark), gold, publish(latest, out_root, "signals"))
 
 
 def daily_run(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:

@@ -87,6 +87,18 @@ TABLE_SCHEMAS = {
     "watchlist": WATCHLIST,
 }
 
+# The indicator table.
+SILVER = StructType(
+    [
+        *BARS.fields,
+        StructField("sma_20", DoubleType()),
+        StructField("vol_ma_20", DoubleType()),
+        StructField("vwap_20", DoubleType()),
+        StructField("daily_cumulative_vol", LongType()),
+        StructField("ema_20", DoubleType()),
+    ]
+)
+
 # Derived daily tables, as published.
 DAILY = StructType(
     [
