@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.numeric import round2, safe_div
 from barsmith.functions.time import utc_date
 from barsmith.operators import series
+from barsmith.sources.workspace import shared_dir
 
 
 def by_bar(order: tuple[str, ...] = ("ts",)):
@@ -214,6 +215,8 @@ def ema(bars: DataFrame, span: int = 20, value: str = "close", name: str = "ema_
         F.min(valued).alias("_since"),
         F.min_by("_x", valued).alias("_first"),
     )
+    shared_dir(bars.sparkSession)
+    chunks = chunks.checkpoint()  # every level of the scan starts from these rows, which are few
     first = chunks.groupBy("symbol").agg(F.min_by("_first", "_since").alias("start"), F.min("_since").alias("_since"))
     starts = _carry(chunks.select("symbol", "unit", "keep", "add"), first.select("symbol", "start"), EMA_LEVELS)
     placed = starts.join(first.select("symbol", "_since"), "symbol").withColumnRenamed("unit", "_chunk")

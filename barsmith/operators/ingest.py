@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.numeric import nan_to_null, pct
 from barsmith.operators.bars import best_version, clean_prices
+from barsmith.operators.coverage import ticker
 from barsmith.sources.schemas import PRICE_COLUMNS
 from barsmith.sources.store import high_water_marks
 
@@ -112,9 +113,7 @@ def load_window(landed: DataFrame, marks: DataFrame, watchlist: DataFrame, as_of
     """
     if as_of is None:
         as_of = landed.select(F.max("fetched_at")).scalar()
-    look = watchlist.select(
-        F.upper(F.trim(F.col("symbol"))).alias("symbol"), F.col("lookback_days").alias("_lookback")
-    )
+    look = watchlist.groupBy(ticker(F.col("symbol")).alias("symbol")).agg(F.max("lookback_days").alias("_lookback"))
     days = F.coalesce(F.col("_lookback"), F.lit(lookback_days))
     start = F.coalesce(F.col("hwm"), F.timestamp_micros(F.unix_micros(as_of) - days.cast("long") * MICROS_PER_DAY))
     out = with_marks(landed, marks).join(look, "symbol", "left")

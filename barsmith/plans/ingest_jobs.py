@@ -19,7 +19,7 @@ from barsmith.sources.named_tables import create_namespace, reload_table
 from barsmith.sources.store import PARTITION, BarStore, conform_stored
 from barsmith.sources.text_feed import read_text_feed, set_aside
 from barsmith.sources.tables import read_landed, read_stored, read_watchlist, table_path
-from barsmith.sources.workspace import run_dir
+from barsmith.sources.workspace import run_dir, shared_dir
 
 
 def ingest_into_store(spark: SparkSession, landed: DataFrame, store: BarStore,
@@ -40,7 +40,8 @@ def ingest_text_feed(spark: SparkSession, path: str, store: BarStore, quarantine
     ``run`` names the delivery. Running it again adds nothing to either table. Returns one
     row per line, as :func:`~barsmith.sources.text_feed.read_text_feed` does.
     """
-    feed = read_text_feed(spark, path, fmt)
+    shared_dir(spark)
+    feed = read_text_feed(spark, path, fmt).checkpoint()  # files that arrive from here on wait for the next run
     set_aside(feed, quarantine, run)
     ingest_into_store(spark, feed.filter(F.col("reason").isNull()), store, now)
     return feed
