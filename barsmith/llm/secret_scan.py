@@ -7,6 +7,8 @@ few documents to run the expression on. Rules without such trigrams run on all d
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,28 @@ BASE = ("assign", "access", "hex")
 #: An assigned value shorter than this is no secret, though it ends the search at its place.
 LEAST_VALUE = 8
 MASK = "[secret]"
+#: Items of an array that are added up or cut out together, so that a text with very many
+#: secrets takes time in proportion to them.
+RUN = 256
+
+
+def runs(items: Column) -> Column:
+    """The array in consecutive runs of at most ``RUN`` items; an empty one gives one empty run."""
+    last = F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / RUN).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * RUN + 1, RUN))
+
+
+def running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For every item, all items up to it taken together by ``add``, from 0 on."""
+
+    def fold(items: Column) -> Column:
+        return F.aggregate(items, F.array(F.lit(0)), lambda done, x: F.concat(done, F.array(add(F.element_at(done, -1), x))))
+
+    def whole(folded: Column) -> Column:
+        before = fold(F.transform(folded, lambda run: F.element_at(run, -1)))
+        return let(before, lambda b: F.flatten(F.transform(folded, lambda run, i: F.transform(F.slice(run, 2, RUN), lambda x: add(F.get(b, i), x)))))
+
+    return let(values, lambda v: let(F.transform(runs(v), fold), whole))
 
 
 def spans(text: Column, kind: str) -> Column:
@@ -37,15 +61,11 @@ def spans(text: Column, kind: str) -> Column:
     rule, number = RULES[kind], list(RULES).index(kind)
 
     def place(found: Column, gaps: Column) -> Column:
-        ends = F.aggregate(
-            F.transform(found, lambda m, i: F.struct(F.length(F.get(gaps, i)).alias("gap"), F.length(m).alias("size"))),
-            F.array(F.lit(0)),
-            lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + x["gap"], F.element_at(done, -1) + x["gap"] + x["size"])),
-        )
+        ends = running(F.transform(found, lambda m, i: F.length(F.get(gaps, i)) + F.length(m)), lambda a, x: a + x)
         return let(ends, lambda e: F.transform(found, lambda m, i: F.struct(
-            F.get(e, 2 * i + 1).alias("start"), F.lit(number).alias("kind"), F.get(e, 2 * i + 2).alias("end"), m.alias("match"))))
+            (F.get(e, i) - F.length(m)).alias("start"), F.lit(number).alias("kind"), F.get(e, i).alias("end"), m.alias("match"))))
 
-    found = let(F.regexp_extract_all(text, F.lit(rule), F.lit(0)), lambda f: F.when(F.size(f) > 0, place(f, F.split(text, rule, -1))))
+    found = let(F.regexp_extract_all(text, F.lit(rule), F.lit(0)), lambda f: F.when(F.size(f) > 0, let(F.split(text, rule, -1), lambda g: place(f, g))))
     if kind == "assign":
         found = F.filter(found, lambda s: F.length(F.regexp_extract(s["match"], rule, 2)) >= LEAST_VALUE)
     return F.coalesce(F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))), no_spans())
@@ -80,7 +100,8 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     by start and kind; ``kind`` is the place in ``RULES``, and start and end count code points, end
     exclusive. There is one row per input row, repeated ones included; rows that share a
     key, or have none, are each searched for what any of them may contain. NULL and
-    empty texts have no secrets.
+    empty texts have no secrets, and an empty table gives no rows. Texts are searched
+    whole, however long they are or however many secrets they hold.
     """
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     marked = docs.select(F.struct("*").alias("doc"), F.col(key).alias("own_key"), body.alias("body"))
@@ -93,13 +114,28 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     return joined.select("doc", F.array_sort(F.flatten(F.array(*found))).alias("spans"))
 
 
+def parts(text: Column, places: Column) -> Column:
+    """The text's parts at ascending places (start, end); a run of them is cut from one stretch of the text."""
+
+    def cut(run: Column) -> Column:
+        start = F.element_at(run, 1)["start"]
+        stretch = F.substring(text, start + 1, F.element_at(run, -1)["end"] - start)
+        return let(stretch, lambda t: F.transform(run, lambda p: F.substring(t, p["start"] - start + 1, p["end"] - p["start"])))
+
+    return F.flatten(F.transform(runs(places), cut))
+
+
 def masked(text: Column, found: Column) -> Column:
     """The text with every secret, or run of overlapping ones, replaced by a mask."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    done = F.aggregate(found, start, lambda a, s: F.struct(
-        F.greatest(a["at"], s["end"]).alias("at"),
-        F.when(s["start"] < a["at"], a["out"]).otherwise(F.concat(a["out"], F.substring(text, a["at"] + 1, s["start"] - a["at"]), F.lit(MASK))).alias("out")))
-    return let(done, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
+
+    def between(ends: Column) -> Column:
+        """What lies before each secret that starts after all earlier ones, and after the last."""
+        before = F.transform(found, lambda s, i: F.struct(F.coalesce(F.get(ends, i - 1), F.lit(0)).alias("start"), s["start"].alias("end")))
+        last = F.struct(F.coalesce(F.get(ends, F.size(ends) - 1), F.lit(0)).alias("start"), F.length(text).alias("end"))
+        return F.concat(F.filter(before, lambda p: p["start"] <= p["end"]), F.array(last))
+
+    ends = running(F.transform(found, lambda s: s["end"]), F.greatest)
+    return F.array_join(let(let(ends, between), lambda places: parts(text, places)), MASK)
 
 
 def without_secrets(docs: DataFrame) -> DataFrame:
