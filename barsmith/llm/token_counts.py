@@ -13,6 +13,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heappop, heappush
 from itertools import islice
 
 import numpy as np
@@ -41,7 +42,8 @@ ODD_NUMBERS = re.compile(
 )
 #: Pre-tokens whose counts a worker remembers before it starts afresh.
 REMEMBERED = 500_000
-NO_RANK = np.iinfo(np.int64).max
+#: Pre-tokens of more bytes keep their pairs by rank, so that a step costs only what it changes.
+LONG_WORD = 512
 
 
 def byte_symbols() -> list[str]:
@@ -79,6 +81,69 @@ class Merges:
 
     def count(self, words: list[bytes]) -> np.ndarray:
         """Tokens of each pre-token."""
+        sizes = np.array([len(w) for w in words], np.int64)
+        out = np.zeros(len(words), np.int64)
+        for which, count in ((sizes <= LONG_WORD, self.count_short), (sizes > LONG_WORD, self.count_long)):
+            if which.any():
+                out[which] = count([words[i] for i in np.flatnonzero(which)])
+        return out
+
+    def count_long(self, words: list[bytes]) -> np.ndarray:
+        """The same for very long pre-tokens, which take thousands of steps.
+
+        The lowest rank of all is also the lowest in every sequence that has it. Its places
+        come from a list kept by rank; merged symbols are unlinked, and only the pairs
+        around them are looked up again.
+        """
+        lengths = np.array([len(w) for w in words], np.int64)
+        # A symbol that no pair has stands before, between and after the sequences.
+        edge, none = self.width, len(self.merged)
+        ends = np.cumsum(lengths + 1)
+        symbols = np.full(ends[-1] + 1, edge, np.int64)
+        inner = np.ones(len(symbols), bool)
+        inner[0] = inner[ends] = False
+        symbols[inner] = self.of_byte[np.frombuffer(b"".join(words), np.uint8)]
+        after, before = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
+        rank = np.full(len(symbols), none, np.int64)
+        places: dict[int, list[np.ndarray]] = {}
+        ranks: list[int] = []
+
+        def look_up(at: np.ndarray) -> None:
+            left, right = symbols[at], symbols[after[at]]
+            found = self.pairs.find(np.where((left < edge) & (right < edge), left * self.width + right, -1)).astype(np.int64)
+            rank[at] = found
+            at, found = at[found != none], found[found != none]
+            order = np.argsort(found, kind="stable")
+            at, found = at[order], found[order]
+            cuts = np.flatnonzero(np.diff(found, prepend=-1))
+            for r, lo, hi in zip(found[cuts].tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(at)]):
+                if r not in places:
+                    places[r] = []
+                    heappush(ranks, r)
+                places[r].append(at[lo:hi])
+
+        look_up(np.flatnonzero(inner))
+        while ranks:
+            r = heappop(ranks)
+            at = np.unique(np.concatenate(places.pop(r)))
+            at = at[rank[at] == r]
+            if not len(at):
+                continue
+            # In a run such as "aaa" the pairs overlap: take every other one from the left.
+            place = np.arange(len(at))
+            first = before[at] != np.concatenate([[-1], at[:-1]])
+            at = at[(place - np.maximum.accumulate(np.where(first, place, 0))) % 2 == 0]
+            gone = after[at]
+            symbols[at], rank[gone] = self.merged[r], none
+            after[at] = after[gone]
+            before[after[at]] = at
+            left = before[at]
+            look_up(np.unique(np.concatenate([at, left[symbols[left] < edge]])))
+            inner[gone] = False
+        return np.add.reduceat(inner, np.append(1, ends[:-1] + 1), dtype=np.int64)
+
+    def count_short(self, words: list[bytes]) -> np.ndarray:
+        """All sequences go through each step together."""
         lengths = np.array([len(w) for w in words], np.int64)
         left = lengths.copy()
         symbols = self.of_byte[np.frombuffer(b"".join(words), np.uint8)]
@@ -134,8 +199,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024, key: s
 
     Special strings inside a text count as one token each; no begin or end tokens
     are added. NULL counts as empty (0 bytes, 0 tokens). There is one row per input
-    row, repeated rows included; other columns are dropped, whatever their names.
-    The tokenizer file is read once on the driver, so executors need no copy of it.
+    row, repeated rows included; other columns are dropped, whatever their names. An
+    empty table gives no rows. Texts are counted whole, and a word's length only adds to
+    the time in proportion. The tokenizer file is read once on the driver, so executors need no copy of it.
     """
     spark = docs.sparkSession
     rules = spark.sparkContext.broadcast(Merges.load(tokenizer_path))
