@@ -1,9 +1,11 @@
 """Chat formatting with any template, and where each turn stands in the output.
 
 A template is a function from a list of (role, text) turns to one string; nothing else is
-known about it, unless it is declared to render each turn apart. It renders ever longer beginnings of a conversation, and what each turn
+known about it. It renders ever longer beginnings of a conversation, and what each turn
 adds to the output before it is that turn's piece. A template that also changes earlier
-output, as some do to drop old reasoning, is told by what it takes back.
+output, as some do to drop old reasoning, is told by what it takes back. A template may
+declare how many turns back its output can change; older turns are then left out of both
+renderings that are compared, so a long conversation needs no more memory than a short one.
 """
 
 from __future__ import annotations
@@ -36,13 +38,18 @@ def unescape(text: str) -> str:
     return CONTROL.sub(lambda m: "\\" * (len(m[1]) // 2) + m[2], text)
 
 
-def renders_apart(template: Callable[[list[Turn]], str]) -> Callable[[list[Turn]], str]:
-    """Declares that a template's output is that of each turn alone, one after the other."""
-    template.renders_apart = True
-    return template
+def looks_back(turns: int) -> Callable[[Callable[[list[Turn]], str]], Callable[[list[Turn]], str]]:
+    """Declares that a new turn changes the output of at most this many turns before it, and
+    that the output of any later part of a conversation ends the output of the whole."""
 
+    def declare(template: Callable[[list[Turn]], str]) -> Callable[[list[Turn]], str]:
+        template.looks_back = turns
+        return template
 
-@renders_apart
+    return declare
+
+
+@looks_back(1)
 def marked_turns(turns: list[Turn]) -> str:
     """The library's own template: each turn between marks that no text can imitate."""
     return "".join(f"<turn {quote(role)}>\n{escape(text)}\n</turn>\n" for role, text in turns)
@@ -59,7 +66,7 @@ class Renderer:
 
     def __init__(self, template: Callable[[list[Turn]], str]):
         self.template, self.turns, self.before = template, [], template([])
-        self.apart = getattr(template, "renders_apart", False)
+        self.back = getattr(template, "looks_back", None)
 
     def add(self, turn: Turn) -> tuple[str, int, int | None, int | None]:
         self.turns.append(turn)
@@ -70,8 +77,9 @@ class Renderer:
         start = place.rfind(PLACEHOLDER)
         end = len(piece) - (len(place) - start - 1)
         self.before = out
-        if self.apart:
-            self.turns, self.before = [], ""
+        if self.back is not None and len(self.turns) > self.back:
+            self.turns = self.turns[len(self.turns) - self.back :]
+            self.before = self.template(self.turns)
         return (piece, taken_back, start, end) if start >= 0 and not taken_back else (piece, taken_back, None, None)
 
 
@@ -85,9 +93,9 @@ def format_turns(conversations: DataFrame, template: Callable[[list[Turn]], str]
     rows have a fixed order, and a NULL turn comes first. NULL texts and roles are empty;
     rows without a ``conv_id`` form one conversation.
 
-    Rows stream through the tasks. With a template that ``renders_apart``, a very long
-    conversation needs no more memory than a short one. Any other template may change any
-    earlier turn, so it renders the whole conversation again for every turn. A partition
+    Rows stream through the tasks. With a template that declares how far it ``looks_back``,
+    a very long conversation needs no more memory than a short one. Any other template may
+    change any earlier turn, so it renders the whole conversation again for every turn. A partition
     holds whole conversations, sorted.
     """
     rows = (
