@@ -6,7 +6,7 @@ compared with those of all documents in its language by Jensen-Shannon distance.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.llm.columns import WHITE, digest, let
@@ -18,13 +18,8 @@ LEAST_WORDS, MOST_REPEATED = 50, 0.5
 #: Character classes beside white space and symbols. All other characters are the last class.
 CLASSES = (r"\p{Lu}", r"\p{N}", r"[.,;:'\"!?()-]")
 N_CLASSES = len(CLASSES) + 3
-#: The commonest words of some languages; together they serve for any language.
-COMMON_WORDS = tuple(dict.fromkeys((
-    "the of and to in is that for "  # English
-    "der die und den von das mit ist "  # German
-    "le la les et des en un que "  # French
-    "el los las que se del por con"  # Spanish
-).split()))
+#: Each language is known by this many words, those that most of its documents hold.
+N_COMMON = 32
 #: A comparison needs this many characters or common words in the document; shorter
 #: texts differ from their language by chance.
 LEAST_CHARS, LEAST_COMMON = 200, 40
@@ -56,19 +51,34 @@ def repeated_words(words: Column) -> Column:
     return let(windows, lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), covered(w)).otherwise(0))
 
 
-def measures(text: Column) -> Column:
-    """All counts of a text as one struct; NULL counts as empty."""
+def words_of(text: Column) -> Column:
+    return F.array_remove(F.split(text, "[ \\t\\n\\x0B\\f\\r]+"), "")
+
+
+def common_words(docs: DataFrame) -> DataFrame:
+    """The ``N_COMMON`` words that the most documents of each language hold: (of_lang, known); ties go by the word.
+
+    A word counts once a document, so a page that repeats its own words does not shape its
+    language. Counts are summed up before the shuffle, and no task ranks more than its own words.
+    """
+    held = docs.select(F.col("lang").alias("of_lang"), F.explode(F.array_distinct(words_of(F.col("text")))).alias("word")).groupBy("of_lang", "word").count()
+    place = F.row_number().over(Window.partitionBy("of_lang").orderBy(F.desc("count"), "word"))
+    return held.withColumn("place", place).where(F.col("place") <= N_COMMON).groupBy("of_lang").agg(F.sort_array(F.collect_list("word")).alias("known"))
+
+
+def measures(text: Column, common: Column) -> Column:
+    """All counts of a text as one struct, those of its language's ``common`` words too."""
     size = F.length(text)
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.btrim(x, F.lit(WHITE))) > 0)
-    common = F.array(*map(F.lit, COMMON_WORDS))
 
     def of_words(words: Column) -> Column:
-        known = F.filter(words, lambda w: F.array_contains(common, w))
+        # The words are unpacked from their row once, not for every word of the text.
+        known = let(F.transform(common, lambda w: w), lambda c: F.filter(words, lambda w: F.array_contains(c, w)))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             repeated_words(words).cast("long").alias("n_repeat_words"),
-            let(known, lambda k: F.array(*[(F.size(k) - F.size(F.array_remove(k, w))).cast("double") for w in COMMON_WORDS])).alias("common"),
+            let(known, lambda k: F.transform(common, lambda w: (F.size(k) - F.size(F.array_remove(k, w))).cast("double"))).alias("common"),
         )
 
     return F.struct(
@@ -76,7 +86,7 @@ def measures(text: Column) -> Column:
         (size - F.length(F.regexp_replace(text, f"[{SYMBOLS}]+", ""))).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         F.array(*[size - F.length(F.regexp_replace(text, f"{c}+", "")) for c in CLASSES]).alias("signs"),
-        let(F.array_remove(F.split(text, "[ \\t\\n\\x0B\\f\\r]+"), ""), of_words).alias("words"),
+        let(words_of(text), of_words).alias("words"),
     )
 
 
@@ -105,30 +115,33 @@ def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", l
     """Measures and verdict of every document: counts, ``base_failed``, both distances and ``kept``.
 
     ``base_failed``: under 50 words, or over half of them in repeated three-word windows.
-    The references are the summed histograms of all documents per language that pass this.
+    Each language's common words are learned from all its documents, and the references are
+    the summed histograms of those that pass the rules above.
     A document is kept if it passes and no distance that it is long enough for is too
     large. A language with under ``LEAST_DOCS`` such documents has its characters compared
     with all languages. Its common words are still compared within the language, since
     those of several languages together look like none of them. NULL and empty texts have
     no words and are rejected. Documents without a language are compared with each other. There is one row per input row, repeated rows
-    included; other columns are dropped, whatever their names.
+    included; other columns are dropped, whatever their names. An empty table gives no rows, and texts are measured whole.
     """
     folder = run_dir(docs.sparkSession, "languages")
-    counted = docs.select(
-        F.col(key).alias("key"), F.col(lang).alias("lang"), measures(F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("m")
-    ).select("key", "lang", "m.*").select("*", "words.*").drop("words")
+    rows = docs.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    # As stored tables the words and references have a known size, by which Spark chooses the join.
+    common_words(rows).write.parquet(f"{folder}/words")
+    words = docs.sparkSession.read.parquet(f"{folder}/words")
+    known = F.coalesce("known", F.array().cast("array<string>"))
+    counted = rows.join(words, F.col("lang").eqNullSafe(F.col("of_lang")), "left").select("key", "lang", measures(F.col("text"), known).alias("m")).select("key", "lang", "m.*").select("*", "words.*").drop("words")
     counted = with_classes(counted).drop("n_chars", "signs")
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     counted = counted.withColumn("base_failed", failed).checkpoint()  # texts are read once for references and verdicts
 
     def summed(name: str, size: int) -> Column:
-        return F.array(*[F.sum(F.get(name, F.lit(i))) for i in range(size)]).alias(f"{name}_of_lang")
+        return F.array_compact(F.array(*[F.sum(F.get(name, F.lit(i))) for i in range(size)])).alias(f"{name}_of_lang")
 
-    # As a stored table the references have a known size, by which Spark chooses the join.
     counted.where(~F.col("base_failed")).groupBy(F.col("lang").alias("of_lang")).agg(
-        F.count("*").alias("docs"), summed("classes", N_CLASSES), summed("common", len(COMMON_WORDS))
-    ).write.parquet(folder)
-    references = docs.sparkSession.read.parquet(folder)
+        F.count("*").alias("docs"), summed("classes", N_CLASSES), summed("common", N_COMMON)
+    ).write.parquet(f"{folder}/histograms")
+    references = docs.sparkSession.read.parquet(f"{folder}/histograms")
     of_all = references.select(F.col("classes_of_lang").alias("classes")).select(summed("classes", N_CLASSES)).first()[0]
     compared = counted.join(references, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
     expected = F.when(F.col("docs") >= LEAST_DOCS, F.col("classes_of_lang")).otherwise(F.array(*[F.lit(x).cast("double") for x in of_all]))
