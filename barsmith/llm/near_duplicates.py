@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.columns import digest
-from barsmith.llm.components import components
+from barsmith.llm.components import components, look_up
 from barsmith.llm.tables import read, slices, utf8
 from barsmith.sources.workspace import shared_dir
 
@@ -231,19 +231,19 @@ def near_duplicate_groups(
     without words (NULL, empty, blank) have fingerprint zero and link like any other.
     There is one row per input row; repeated rows share a group. Rows without a key have
     a group too but never name it. An empty table gives no rows, and other columns are
-    dropped, whatever their names.
+    dropped, whatever their names. Texts are hashed whole, however long they are.
     """
     shared_dir(docs.sparkSession)
     rows = fingerprints(docs, shingle_words, key, text).checkpoint()
     # Copies collapse here, before any search and before the shuffle.
     distinct = rows.groupBy("fp").agg(F.min(key).alias("first")).checkpoint()
     roots = components(links(distinct, most_bits)).withColumnRenamed("node", "fp")
-    linked = distinct.join(roots, "fp")
-    smallest = linked.groupBy("root").agg(F.min("first").alias("smallest"))
-    groups = distinct.join(linked.select("fp", "root").join(smallest, "root").drop("root"), "fp", "left").select(
+    linked = distinct.join(roots, "fp").checkpoint()
+    smallest = linked.groupBy("root").agg(F.min("first").alias("smallest")).checkpoint()
+    groups = distinct.join(look_up(linked, smallest, "root").select("fp", "smallest"), "fp", "left").select(
         "fp", F.coalesce("smallest", "first").alias("component_id")
-    )
-    return rows.join(groups, "fp", "left").select(
+    ).checkpoint()
+    return look_up(rows, groups, "fp").select(
         key, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
