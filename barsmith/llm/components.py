@@ -9,6 +9,8 @@ from barsmith.sources.workspace import shared_dir
 
 #: A key with more than one in this many rows is frequent. So there are fewer frequent keys than this.
 FREQUENT = 1_000
+#: Any task can take this many rows of one key, so smaller tables are joined plainly.
+FEW_ROWS = 100_000
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -18,7 +20,10 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     holds under ``FREQUENT`` entries. All others are shuffled by the key, so none fills a task.
     Both inputs are read more than once and should be stored or checkpointed.
     """
-    frequent = rows.groupBy(key).count().where(F.col("count") * FREQUENT > rows.count()).select(key)
+    total = rows.count()
+    if total <= FEW_ROWS:
+        return rows.join(table, key, how)
+    frequent = rows.groupBy(key).count().where(F.col("count") * FREQUENT > total).select(key)
     common = rows.join(F.broadcast(frequent.join(table, key, how)), key)
     return common.unionByName(rows.join(F.broadcast(frequent), key, "left_anti").join(table, key, how))
 

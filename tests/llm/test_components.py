@@ -21,7 +21,8 @@ def test_a_long_chain_a_star_and_a_pair(spark, rounds):
     assert len(rounds) <= 4 * 10
 
 
-def test_frequent_keys_lose_no_rows(spark):
+def test_frequent_keys_lose_no_rows(spark, monkeypatch):
+    monkeypatch.setattr(module, "FEW_ROWS", 0)
     rows = spark.createDataFrame([(0 if i % 2 else i, i) for i in range(5000)], "k long, v long").checkpoint()
     table = spark.createDataFrame([(i, -i) for i in range(0, 5000, 4)], "k long, w long")
     expected = {(0 if i % 2 else i, i) for i in range(5000)}
