@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barsmith.llm.tables import WORD, read, slices, utf8
+from barsmith.sources.workspace import shared_dir
 
 WINDOW = 13
 #: One hit word in this many makes a document contaminated.
@@ -60,8 +61,8 @@ class Phrases:
 
 
 def blocks(benchmark: DataFrame, size: int, key: str, text: str) -> Iterator[Phrases]:
-    """The benchmark in blocks of at most about ``PASS_WORDS`` words, so that neither the
-    driver nor a task ever holds more of it."""
+    """The benchmark in blocks of at most about ``PASS_WORDS`` words. A task holds one of
+    them at a time, and the driver two."""
     items, held = [], 0
     for row in benchmark.select(F.col(key).cast("string"), F.col(text).cast("string")).toLocalIterator():
         words = words_of((row[1] or "").encode())
@@ -198,7 +199,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, k
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     fields = "{}n_words long, hit array<int>, items array<string>, spans array<struct<start:int,end:int>>"
-    passes = list(map(spark.sparkContext.broadcast, blocks(benchmark, window, item, text))) or [None]
+    passes = blocks(benchmark, window, item, text)
 
     def scan(shared, first: bool, last: bool):
         def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,10 +230,20 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, k
                 yield pa.RecordBatch.from_pydict(columns)
         return shards
 
-    for i, shared in enumerate(passes):
-        last = i == len(passes) - 1
+    block, first = next(passes, None), True
+    while True:
+        following = next(passes, None)
+        last = following is None
+        shared = spark.sparkContext.broadcast(block) if block else None
         found = StructType.fromDDL(fields.format("" if last else "text string, "))
-        rows = rows.mapInArrow(scan(shared, i == 0, last), StructType([rows.schema["key"], *found]))
+        rows = rows.mapInArrow(scan(shared, first, last), StructType([rows.schema["key"], *found]))
+        if last:
+            break
+        # Passes must not run in one stage, where every worker would hold its own block at once.
+        shared_dir(spark)
+        rows = rows.checkpoint()
+        shared.unpersist()
+        block, first = following, False
     return rows.select(F.col("key").alias(key), "n_words", F.size("hit").cast("long").alias("n_hit"), "items", "spans")
 
 
