@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.sources.workspace import shared_dir
+from barsmith.sources.workspace import shared_dir, stored
 
 #: A key with more than one in this many rows is frequent. So there are fewer frequent keys than this.
 FREQUENT = 1_000
@@ -56,7 +56,8 @@ def components(edges: DataFrame) -> DataFrame:
             members = look_up(members, moved, "root", "left").select("node", F.coalesce("next", "root").alias("root")).checkpoint()
         graph = look_up(graph, step.select(F.col("node").alias("a"), F.col("root").alias("ra")), "a").select("ra", "b").distinct().checkpoint()
         graph = look_up(graph, step.select(F.col("node").alias("b"), F.col("root").alias("rb")), "b")
-        graph = graph.where("ra <> rb").select(F.col("ra").alias("a"), F.col("rb").alias("b")).distinct().checkpoint()
+        # Every join multiplies Spark's size estimates. Files have a size of their own, so the next round starts from that.
+        graph = stored(graph.where("ra <> rb").select(F.col("ra").alias("a"), F.col("rb").alias("b")).distinct())
     if members is None:
         return graph.select(F.col("a").alias("node"), F.col("b").alias("root"))
     smallest = members.groupBy("root").agg(F.min("node").alias("smallest")).checkpoint()

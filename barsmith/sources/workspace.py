@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,3 +34,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str = "run") -> str:
     """A fresh folder for one job run inside the shared folder."""
     return f"{shared_dir(spark)}/barsmith/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str = "step") -> DataFrame:
+    """The same rows, written to a fresh folder of the shared one and read back.
+
+    Plans on top start from the size of the files. After a checkpoint they would start from
+    Spark's estimate, which multiplies the sizes of both sides at every join. A small table
+    then isn't known to be small, and in a loop the number itself fills the driver's memory.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

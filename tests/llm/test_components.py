@@ -1,5 +1,7 @@
 """Connected components on graphs made up here."""
 
+import re
+
 import pytest
 
 from barsmith.llm import components as module
@@ -28,3 +30,11 @@ def test_frequent_keys_lose_no_rows(spark, monkeypatch):
     expected = {(0 if i % 2 else i, i) for i in range(5000)}
     assert {(r["k"], r["v"]) for r in module.look_up(rows, table, "k", "left").collect()} == expected
     assert {(r["k"], r["v"], r["w"]) for r in module.look_up(rows, table, "k").collect()} == {(k, v, -k) for k, v in expected if k % 4 == 0}
+
+
+def test_the_expected_size_does_not_grow_with_the_rounds(spark, capsys):
+    edges = spark.range(3000).selectExpr("id as a", "id + 1 as b")
+    module.components(edges).explain("cost")
+    powers = [int(power) for power in re.findall(r"sizeInBytes=[^,)]*E\+(\d+)", capsys.readouterr().out)]
+    # Each round may add some digits. It must not multiply their number, which gives thousands here.
+    assert max(powers, default=0) < 500
