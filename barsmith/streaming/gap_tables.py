@@ -20,12 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barsmith.functions.time import utc_date
+from barsmith.functions.time import Session, local_wall_time, utc_date
 from barsmith.operators import daily, signals
-from barsmith.operators.bars import canonical_bars, localize
+from barsmith.operators.bars import canonical_bars, localize, typed_bars
 from barsmith.sources.schemas import DAILY, GOLD, SIGNALS
 from barsmith.sources.sinks import path_exists, write_marker
 from barsmith.sources.store import BarStore
+from barsmith.sources.workspace import stored
 
 TABLES = {"daily_session_summary": DAILY, "gold_gap_signals": GOLD, "signals": SIGNALS}
 
@@ -39,11 +40,27 @@ def symbol_bucket(symbol: Column) -> Column:
     return F.pmod(F.hash(symbol), F.lit(BUCKETS))
 
 
+def trading_date(ts: Column) -> Column:
+    """The exchange's local date of a bar time."""
+    return F.to_date(local_wall_time(ts, Session().tz))
+
+
 def first_day(appended: DataFrame) -> dt.date:
     """A UTC day before which no bar belongs to a trading day of the ``appended`` rows."""
     return appended.agg(F.min(utc_date(F.col("DATETIME")))).first()[0] - dt.timedelta(days=2)
 
 
+def earlier_rows(spark: SparkSession, store: BarStore, appended: DataFrame) -> DataFrame:
+    """Stored rows that were there before the ``appended`` ones, from about their first day on.
+
+    ``_first`` is the symbol's first new bar time, NULL without one. New bars lie after all
+    that the store had of their symbol. So they repeat no bar, and need not be compared with any.
+    """
+    firsts = stored(appended.groupBy("symbol").agg(F.min("DATETIME").alias("_first")), "first-bars")
+    rows = store.read(spark, first_day(appended)).join(firsts, "symbol", "left")
+    return rows.filter(F.col("_first").isNull() | (F.col("DATETIME") < F.col("_first")))
+
+
 @dataclass(frozen=True)
 class GapTables:
     """Daily summary, gap table and latest signals under ``root``."""
@@ -76,7 +93,11 @@ class GapTables:
 
     def rebuild(self, spark: SparkSession, store: BarStore) -> None:
         """Build all three tables from every stored bar."""
-        summary = self._stage(daily.daily_session_summary(canonical_bars(store.read(spark))), "daily_session_summary", "full")
+        self.build(spark, canonical_bars(store.read(spark)))
+
+    def build(self, spark: SparkSession, bars: DataFrame) -> None:
+        """Build all three tables from ``bars``, one for each symbol and time."""
+        summary = self._stage(daily.daily_session_summary(bars), "daily_session_summary", "full")
         self._publish(summary, dynamic=False, tag="full")
         write_marker(spark, f"{self.root}/_built")
 
@@ -96,8 +117,10 @@ class GapTables:
             .distinct()
         )
         buckets = keys.select(symbol_bucket(F.col("symbol")).alias(BUCKET)).distinct()
-        day_bars = localize(canonical_bars(store.read(spark, first_day(appended)))).join(keys, ["symbol", "trading_date"], "left_semi")
-        fresh = daily.daily_session_summary(day_bars)
+        # Only the first new day of a symbol can have earlier bars.
+        same_day = trading_date(F.col("DATETIME")) == trading_date(F.col("_first"))
+        begun = canonical_bars(earlier_rows(spark, store, appended).filter(same_day))
+        fresh = daily.daily_session_summary(begun.unionByName(typed_bars(appended)))
         kept = (
             self.read(spark, "daily_session_summary")
             .withColumn(BUCKET, symbol_bucket(F.col("symbol")))
