@@ -29,7 +29,7 @@ from barsmith.sources.schemas import APPENDED, LANDED, PRICE_COLUMNS
 from barsmith.sources.sinks import hadoop_path
 from barsmith.sources.store import BarStore
 from barsmith.sources.tables import read_landed, read_stored, table_path
-from barsmith.sources.workspace import run_dir
+from barsmith.sources.workspace import run_dir, stored
 from barsmith.streaming.gap_tables import GapTables
 from barsmith.streaming.trade_table import TradeTable
 
@@ -48,7 +48,8 @@ def fetch_marks(batch: DataFrame, marks: DataFrame) -> DataFrame:
 
 def ingest_fetches(batch: DataFrame, marks: DataFrame, now: dt.datetime | Column | None = None) -> DataFrame:
     """Rows to append for a set of fetches applied in (fetched_at, batch_id) order; ``marks`` are the stored ones."""
-    marked = batch.join(fetch_marks(batch, marks), "batch_id")
+    # Stored first, the marks are known to be few, and no bar is shuffled to meet them.
+    marked = batch.join(stored(fetch_marks(batch, marks), "fetch-marks"), "batch_id")
     fresh = marked.filter(F.col("_mark").isNull() | (F.col("datetime") > F.col("_mark")))
     picked = ingest.pick_versions(fresh.select("symbol", "datetime", *PRICE_COLUMNS, "volume"))
     return ingest.stamp_load_time(ingest.to_stored_names(picked), now)
@@ -100,13 +101,13 @@ def stream_ingest(
 
 def signal_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The signal that each past fetch would have led to, and whether it was about the day of the fetch."""
-    landed, stored = read_landed(spark, tables_dir), read_stored(spark, tables_dir)
-    marks = ingest.high_water_marks(stored)
+    landed, known = read_landed(spark, tables_dir), read_stored(spark, tables_dir)
+    marks = ingest.high_water_marks(known)
     fetches = landed.groupBy("batch_id").agg(
         F.min("symbol").alias("symbol"), F.min("fetched_at").alias("fetched_at"), F.max("datetime").alias("_last")
     )
     reached = fetches.join(fetch_marks(landed, marks), "batch_id").withColumn("reached", F.greatest("_mark", "_last"))
-    bars = canonical_bars(stored.unionByName(ingest_fetches(landed, marks), allowMissingColumns=True))
+    bars = canonical_bars(known.unionByName(ingest_fetches(landed, marks), allowMissingColumns=True))
     return replay.signal_replay(reached, bars).select(
         "batch_id", "symbol", "fetched_at", "trading_date", "gap_value", "gap_percentage", "signal", "is_current"
     )

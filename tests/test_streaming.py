@@ -11,9 +11,9 @@ import pytest
 
 from barsmith.operators import daily
 from barsmith.operators.bars import canonical_bars
-from barsmith.sources.store import BarStore
-from barsmith.streaming.gap_tables import GapTables
-from barsmith.streaming.ingest_stream import stream_ingest
+from barsmith.sources.store import BarStore, high_water_marks
+from barsmith.streaming.gap_tables import GapTables, earlier_rows
+from barsmith.streaming.ingest_stream import ingest_fetches, stream_ingest
 from tests.conftest import data_root
 from tests.frames import assert_same_rows
 
@@ -213,3 +213,20 @@ def test_many_micro_batches_and_restart_keep_tables_equal_to_rebuild(spark, scra
     summary = daily.daily_session_summary(bars).toPandas()
     got = tables.read(spark, "daily_session_summary")
     assert_same_rows(got, summary[got.columns])
+
+
+def test_new_bars_are_not_among_those_to_compare(spark, scratch):
+    store = BarStore(f"{scratch}/store")
+    first, columns = dt.datetime(2026, 3, 2, 15, tzinfo=dt.timezone.utc), "symbol string, DATETIME timestamp, CLOSE double"
+    store.append(spark.createDataFrame([("A", first, 1.0), ("B", first, 2.0)], columns), "one")
+    later = [("A", first + dt.timedelta(minutes=5), 3.0), ("A", first + dt.timedelta(days=1), 4.0)]
+    store.append(spark.createDataFrame(later, columns), "two")
+    assert sorted(r["CLOSE"] for r in earlier_rows(spark, store, store.read_run(spark, "two")).collect()) == [1.0, 2.0]
+
+
+def test_bars_are_not_shuffled_to_meet_their_fetch(spark, capsys):
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    marks = high_water_marks(spark.read.parquet(f"{tables_dir}/bronze_bars.parquet"))
+    ingest_fetches(spark.read.parquet(f"{tables_dir}/landed_bars.parquet"), marks).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
