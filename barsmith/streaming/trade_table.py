@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators import trades
-from barsmith.operators.bars import canonical_bars, localize
+from barsmith.operators.bars import canonical_bars, localize, typed_bars
 from barsmith.sources.schemas import TRADES
 from barsmith.sources.sinks import path_exists, write_marker
 from barsmith.sources.store import BarStore
-from barsmith.streaming.gap_tables import first_day
+from barsmith.streaming.gap_tables import earlier_rows
 
 
 @dataclass(frozen=True)
@@ -49,5 +49,5 @@ class TradeTable:
         first = days.agg(F.min("trading_date")).first()[0]
         if first is None:
             return
-        bars = canonical_bars(store.read(spark, first_day(appended)))
+        bars = canonical_bars(earlier_rows(spark, store, appended)).unionByName(typed_bars(appended))
         self._write(bars, gold.filter(F.col("trading_date") >= F.lit(first)), "dynamic")
