@@ -71,7 +71,6 @@ class DailyTables:
         news = [name.split(".", 2)[1:] for name in commits[state["commits"]:]]
         piece = f"{len(commits):08d}"
         if not state["pieces"] or any(kind == "replace" for kind, _ in news):
-            self.gaps.rebuild(spark, store)
             rows, pieces, tail = silver_indicators(numbered_bars(store.read(spark))), [], None
         else:
             added = [store.read_run(spark, run) for kind, run in news if kind == "append"]
@@ -86,6 +85,8 @@ class DailyTables:
         folder = f"{self.root}/silver_indicators/{piece}"
         rows.select(*SILVER.fieldNames()).write.mode("overwrite").parquet(folder)
         written = spark.read.schema(SILVER).parquet(folder)
+        if tail is None:
+            self.gaps.build(spark, written)  # the indicator table has each bar once, in its best version
         ends = latest_per_symbol(written if tail is None else written.unionByName(tail).distinct(), "ts", FRAME - 1)
         ends.write.mode("overwrite").parquet(f"{self.root}/_tails/{piece}")
         write_small(spark, f"{self.root}/_states/{piece}", json.dumps({"commits": len(commits), "pieces": [*pieces, piece]}))

@@ -58,3 +58,11 @@ def test_updated_tables_equal_a_full_rebuild(spark, scratch, monkeypatch):
     assert_same_rows(run.gold, gold_gap_signals(bars).toPandas(), ["symbol", "trading_date"])
     store.replace_days(store.read(spark).filter("symbol = 'none'"))
     assert run_daily(spark, landed, watch, store, f"{scratch}/out").silver.count() == len(full)
+
+
+def test_all_tables_are_built_from_one_pass_over_the_store(spark, scratch, monkeypatch):
+    reads, plain = [], BarStore.read
+    monkeypatch.setattr(BarStore, "read", lambda *a: reads.append(1) or plain(*a))
+    store = BarStore(f"{scratch}/store", (os.path.join(data_root(), "sf0.001", "bronze_bars.parquet"),))
+    daily_tables.DailyTables(f"{scratch}/out").update(spark, store)
+    assert len(reads) == 1
