@@ -152,9 +152,13 @@ def ingest_batch(landed: DataFrame, marks: DataFrame, now: dt.datetime | Column
     """The rows an ingest run appends: new bars only, one version per key, stored names, one load time.
 
     ``dividends``, ``stock_splits``, ``batch_id`` and ``fetched_at`` are not stored.
+
+    Each task gets a span of time. So the versions of a bar meet in one task and the bars of
+    a day in few, and one shuffle serves both the choice and a write by day.
     """
     fresh = new_bars_only(landed.select("symbol", "datetime", *PRICE_COLUMNS, "volume"), marks)
-    return stamp_load_time(to_stored_names(pick_versions(fresh)), now)
+    spans = fresh.repartitionByRange("datetime", "symbol")
+    return stamp_load_time(to_stored_names(pick_versions(spans)), now)
 
 
 # --- fetch reports ------------------------------------------------------------

@@ -19,7 +19,7 @@ from barsmith.sources.named_tables import create_namespace, reload_table
 from barsmith.sources.store import PARTITION, BarStore, conform_stored
 from barsmith.sources.text_feed import read_text_feed, set_aside
 from barsmith.sources.tables import read_landed, read_stored, read_watchlist, table_path
-from barsmith.sources.workspace import run_dir, shared_dir
+from barsmith.sources.workspace import run_dir, stored
 
 
 def ingest_into_store(spark: SparkSession, landed: DataFrame, store: BarStore,
@@ -29,7 +29,7 @@ def ingest_into_store(spark: SparkSession, landed: DataFrame, store: BarStore,
     New bars are those strictly after each symbol's mark, one version per key.
     Running it again over the same input appends nothing.
     """
-    run = store.append(ingest.ingest_batch(landed, store.marks(spark), now))
+    run = store.append(ingest.ingest_batch(landed, store.marks(spark), now), by_time=True)
     return store.read_run(spark, run).select(*APPENDED.fieldNames())
 
 
@@ -40,8 +40,7 @@ def ingest_text_feed(spark: SparkSession, path: str, store: BarStore, quarantine
     ``run`` names the delivery. Running it again adds nothing to either table. Returns one
     row per line, as :func:`~barsmith.sources.text_feed.read_text_feed` does.
     """
-    shared_dir(spark)
-    feed = read_text_feed(spark, path, fmt).checkpoint()  # files that arrive from here on wait for the next run
+    feed = stored(read_text_feed(spark, path, fmt), "feed")  # files that arrive from here on wait for the next run
     set_aside(feed, quarantine, run)
     ingest_into_store(spark, feed.filter(F.col("reason").isNull()), store, now)
     return feed
@@ -57,11 +56,11 @@ def merge_into_store(spark: SparkSession, landed: DataFrame, store: BarStore, le
     time, so merging the same rows again changes nothing.
     """
     if legacy is not None and not store.exists(spark):
-        stored = conform_stored(ingest.stored_rows(legacy))
+        known = conform_stored(ingest.stored_rows(legacy))
     else:
         days = landed.select(utc_date(F.col("datetime")).alias(PARTITION)).distinct()
-        stored = store.read_own(spark).join(days, PARTITION, "left_semi")
-    store.replace_days(ingest.merge_revisions(stored, landed, now))
+        known = store.read_own(spark).join(days, PARTITION, "left_semi")
+    store.replace_days(ingest.merge_revisions(known, landed, now))
 
 
 # --- jobs over a folder of tables -------------------------------------------

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.time import utc_date
 from barsmith.sources.schemas import MARKS, STORED
 from barsmith.sources.sinks import list_names, read_or_empty, read_small, write_small
+from barsmith.sources.workspace import stored
 
 PARTITION = "bar_date"
 STORED_NAMES = [f.name for f in STORED.fields]
@@ -38,19 +39,21 @@ def with_partition(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION, utc_date(F.col("DATETIME")))
 
 
-def for_writing(df: DataFrame) -> DataFrame:
+def for_writing(df: DataFrame, by_time: bool = False) -> DataFrame:
     """Rows grouped by bar date before a partitioned write.
 
     The rebalance hint shuffles by date and lets adaptive execution size the
     output: small dates are merged into one file, and a heavy date is split
     over several tasks, so neither tiny files nor one oversized task result.
+    With ``by_time`` each task already holds a span of time, and the rows stay there.
     """
-    return with_partition(conform_stored(df)).hint("rebalance", PARTITION)
+    rows = with_partition(conform_stored(df))
+    return rows if by_time else rows.hint("rebalance", PARTITION)
 
 
-def high_water_marks(stored: DataFrame) -> DataFrame:
+def high_water_marks(bars: DataFrame) -> DataFrame:
     """``hwm`` per symbol: its latest stored bar time. No rows means every symbol is a first load."""
-    return stored.groupBy("symbol").agg(F.max("DATETIME").alias("hwm"))
+    return bars.groupBy("symbol").agg(F.max("DATETIME").alias("hwm"))
 
 
 def conform_stored(df: DataFrame) -> DataFrame:
@@ -120,16 +123,17 @@ class BarStore:
         """``hwm`` per symbol, its latest stored bar time; all rows are read only if no run has kept it."""
         kept = self.state(spark)["marks"]
         if kept is None:
-            return high_water_marks(self.read(spark))
+            # Stored first, the marks are known to be few, and no bar is shuffled to meet them.
+            return stored(high_water_marks(self.read(spark)), "marks")
         return spark.read.schema(MARKS).parquet(f"{self.path}/_marks/{kept}")
 
-    def write(self, rows: DataFrame, kind: str, run: str | None) -> str:
+    def write(self, rows: DataFrame, kind: str, run: str | None, by_time: bool = False) -> str:
         spark = rows.sparkSession
         done = self.commits(spark)
         run = run or f"{kind}-{len(done):08d}"
         if self.committed(spark, run):
             return run
-        for_writing(rows).write.mode("overwrite").partitionBy(PARTITION).parquet(f"{self.path}/run={run}")
+        for_writing(rows, by_time).write.mode("overwrite").partitionBy(PARTITION).parquet(f"{self.path}/run={run}")
         state, written = self.state(spark), self.run_days(spark, run)
         state["days"] |= {day: [run] if kind != "append" else [*state["days"].get(day, []), run] for day in written}
         if kind == "append" and (written or state["marks"] is None):
@@ -141,13 +145,14 @@ class BarStore:
         write_small(spark, f"{self.path}/_commits/{len(done):08d}.{kind}.{run}", json.dumps(state))
         return run
 
-    def append(self, rows: DataFrame, run: str | None = None) -> str:
+    def append(self, rows: DataFrame, run: str | None = None, by_time: bool = False) -> str:
         """Add rows, creating the table if absent; returns the run's name.
 
         With a name, the same run is added once however often it is repeated. Without
         one, a run takes the next free name, and so the folder of one that was stopped.
+        ``by_time`` says that each task holds a span of time, which saves a shuffle.
         """
-        run = self.write(rows, "append", run)
+        run = self.write(rows, "append", run, by_time)
         self.compact(rows.sparkSession, MOST_PIECES)
         return run
 

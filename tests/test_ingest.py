@@ -9,6 +9,7 @@ from barsmith.operators import ingest
 from barsmith.plans.ingest_jobs import high_water_marks, ingest_into_store, ingest_landed_bars, merge_into_store
 from barsmith.sources.schemas import LANDED
 from barsmith.sources.store import BarStore, for_writing
+from tests.bars_fixture import stored_frame
 from tests.landed_fixture import BATCH_1, BATCH_2, landed_rows, naive
 
 RUN = dt.datetime(2026, 3, 23, 17, 5, tzinfo=dt.timezone.utc)
@@ -166,6 +167,16 @@ def test_stopped_runs_are_invisible_and_a_rerun_completes(spark, scratch, scheme
     assert store.read(spark).count() == 4
 
 
+def test_bars_are_shuffled_once_from_feed_to_store(spark, scratch, capsys):
+    stored_frame(spark, [("2026-03-23 16:50", 1, 1, 1, 1, 1)], "ABCD").write.parquet(f"{scratch}/known")
+    store = BarStore(f"{scratch}/store", (f"{scratch}/known",))
+    new = ingest.ingest_batch(landed_rows(spark, BATCH_1 + BATCH_2), store.marks(spark), RUN)
+    for_writing(new, by_time=True).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+    assert "BroadcastHashJoin" in plan
+
+
 def test_look_back_days_have_24_hours(spark):
     # Sixty days before this New York evening lies the change to daylight time.
     zone = spark.conf.get("spark.sql.session.timeZone")
